@@ -23,6 +23,7 @@ class Housing:
         self.spark = spark
         self.base_dir = base_dir
         self.tables = Tables(spark, base_dir)
+        self._persisted: list[DataFrame] = []
 
     # ---- sales -------------------------------------------------------------
     @cached_property
@@ -124,4 +125,10 @@ class Housing:
         ):
             df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
             self.__dict__[name] = df
+            self._persisted.append(df)
         return self
+
+    def unpersist(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()

@@ -148,6 +148,7 @@ def run_report_set(
             rows.append((name, "ok" if n > 0 else "empty", n, None))
         except Exception as exc:  # a failing report is recorded, the rest still run
             rows.append((name, "error", 0, f"{type(exc).__name__}: {exc}"[:2000]))
+    h.unpersist()
     status = spark.createDataFrame(rows, STATUS_SCHEMA)
     if out_dir is not None:
         status.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "_status"))
