@@ -1,9 +1,12 @@
 """Ingest jobs against independent reference SQL at sf0.01."""
 
+import os
+
 import pytest
 
 from roofline.plans import ingest_jobs as ij
 from roofline.plans import ingest_sql as sql
+from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -21,11 +24,16 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, con, name, query):
-    assert_same(getattr(ij, name)(spark, sf001), con, query)
+def test_matches_reference_sql(spark, folder, con, name, query):
+    assert_same(getattr(ij, name)(spark, folder), con, query)
