@@ -2,8 +2,9 @@
 
 A :class:`Housing` instance builds each derived DataFrame once (lazily) so jobs that
 run together, such as the daily and weekly report sets, reuse one plan for their
-common inputs. Call :meth:`Housing.persist` to materialise the shared inputs when
-several actions will read them.
+common inputs. Listings and change-only history are written once to the shared
+checkpoint folder when first used: reports read them in several branches (and in
+"latest date" subqueries), and re-deriving them there would repeat their shuffles.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from roofline.operators import ingest as ing
 from roofline.operators import market as mk
+from roofline.session import materialize
 from roofline.sources.tables import Tables
 
 
@@ -52,11 +54,11 @@ class Housing:
 
     @cached_property
     def sale_listings(self) -> DataFrame:
-        return ing.listings(self.sale_valid, self.sale_ok_dates, ing.SALE)
+        return materialize(ing.listings(self.sale_valid, self.sale_ok_dates, ing.SALE), "sale_listings")
 
     @cached_property
     def sale_history(self) -> DataFrame:
-        return ing.history(self.sale_sightings, self.sale_ok_dates, ing.SALE)
+        return materialize(ing.history(self.sale_sightings, self.sale_ok_dates, ing.SALE), "sale_history")
 
     @cached_property
     def sale_snapshots(self) -> DataFrame:
@@ -94,7 +96,7 @@ class Housing:
 
     @cached_property
     def rent_listings(self) -> DataFrame:
-        return ing.listings(self.rent_valid, self.rent_ok_dates, ing.RENT)
+        return materialize(ing.listings(self.rent_valid, self.rent_ok_dates, ing.RENT), "rent_listings")
 
     @cached_property
     def rent_history(self) -> DataFrame:

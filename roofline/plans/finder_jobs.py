@@ -12,6 +12,7 @@ from roofline.operators import extract as ex
 from roofline.operators import finder as fd
 from roofline.plans.context import Housing
 from roofline.plans.page_jobs import Pages, manifest
+from roofline.session import materialize
 
 
 class Finder:
@@ -37,7 +38,7 @@ class Finder:
 
     @cached_property
     def parsed_scores(self) -> DataFrame:
-        return fd.parse_scores(self.tables.score_responses)
+        return materialize(fd.parse_scores(self.tables.score_responses), "parsed_scores")
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -56,7 +57,7 @@ class Finder:
         for dest in cm.DEFAULT_DESTS:
             part = self.enrich(dest)
             new = part if new is None else new.unionByName(part)
-        return cm.merge_commute(None, new)
+        return materialize(cm.merge_commute(None, new), "commute_table")
 
     @cached_property
     def found(self) -> DataFrame:

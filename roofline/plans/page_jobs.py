@@ -12,11 +12,13 @@ from roofline.functions.columns import date_from_run_id
 from roofline.operators import extract as ex
 from roofline.operators import ingest as ing
 from roofline.schemas import RENT_OBSERVATIONS, SALE_OBSERVATIONS
+from roofline.session import materialize
 from roofline.sources.tables import Tables
 
 
 class Pages:
-    """Parsed pages of one data folder; each page is parsed once per plan."""
+    """Parsed pages of one data folder; each page is parsed once and the parse is stored
+    in the checkpoint folder, so every branch of a plan reads the same parse."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -28,7 +30,7 @@ class Pages:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return ex.parsed_list_pages(self.pages)
+        return materialize(ex.parsed_list_pages(self.pages), "parsed_list_pages")
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -56,7 +58,7 @@ class Pages:
 
     @cached_property
     def details(self) -> DataFrame:
-        return ex.parsed_detail_pages(self.pages)
+        return materialize(ex.parsed_detail_pages(self.pages), "parsed_detail_pages")
 
     @cached_property
     def photos(self) -> DataFrame:

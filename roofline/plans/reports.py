@@ -84,6 +84,13 @@ def rent_yield(spark: SparkSession, base_dir: str, group: str = "region") -> Dat
     return mk.rent_yield(h.sale_listings, h.rent_listings, group)
 
 
+def community_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-estate gross rental yield and price-to-rent ratio (estates with both sale and
+    whole-flat rental listings), joining the two markets on the estate id."""
+    h = Housing(spark, base_dir)
+    return mk.rent_yield(h.sale_listings, h.rent_listings, "community_id")
+
+
 # The daily report set, in the order the brief presents it.
 DAILY_SET: tuple[str, ...] = (
     "latest_sale_snapshot", "latest_rent_snapshot", "price_drops", "new_listings",
