@@ -181,7 +181,10 @@ def commute_scores(rentals: DataFrame, commute: DataFrame, regions=DISTRICTS, ar
     )
     c = commute.where(
         (F.col("dest_name") == dest_name) & (F.col("transit_minutes") <= max_minutes) & F.col("community_id").isNotNull()
-    ).select("community_id", F.col("transit_minutes").alias("transit_min")).dropDuplicates(["community_id"])
+    ).groupBy("community_id").agg(
+        # estates sharing an id: the one with the smallest name decides, deterministically
+        F.min_by("transit_minutes", "community").alias("transit_min")
+    )
     j = r.join(c, "community_id")
     price = F.greatest(F.lit(0.0), 40 - (F.col("rent_price") - 2000) / 2500 * 40)
     comm = F.greatest(F.lit(0.0), 30 - F.col("transit_min") / 45 * 30)
