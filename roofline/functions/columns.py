@@ -35,8 +35,3 @@ def date_from_run_id(col: Column) -> Column:
 def starts_with(col: Column, prefix: Column) -> Column:
     return F.substring(col, 1, F.length(prefix)) == prefix
 
-
-def num_or_zero(col: Column) -> Column:
-    """Read a plain decimal number from text; anything else is 0."""
-    ok = col.rlike(r"^\s*-?[0-9]+(\.[0-9]+)?\s*$")
-    return F.when(ok, F.trim(col).cast("double")).otherwise(F.lit(0.0))

@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roofline.operators import market as mk
@@ -175,3 +174,9 @@ def market_weekly_deep(spark: SparkSession, base_dir: str, out_dir: str | None =
 def is_weekly_day(day) -> bool:
     """The weekly set runs on Saturdays."""
     return day.weekday() == 5
+
+
+def market_analysis(spark: SparkSession, base_dir: str, day, out_dir: str | None = None) -> DataFrame:
+    """The day's report set: the weekly set on Saturdays, else the daily set."""
+    names = DAILY_SET + WEEKLY_EXTRA if is_weekly_day(day) else DAILY_SET
+    return run_report_set(spark, base_dir, names, out_dir)

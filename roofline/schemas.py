@@ -83,12 +83,3 @@ INPUTS: dict[str, T.StructType] = {
     "analyses": ANALYSES,
     "kb_notes": KB_NOTES,
 }
-
-# Stored commute cache (one row per estate and destination).
-COMMUTE = struct(
-    ("community", S), ("dest_name", S), ("community_id", S),
-    ("transit_minutes", I), ("transit_distance", I), ("walking_distance", I),
-    ("lng", DB), ("lat", DB),
-)
-
-SCORES_MAP = T.MapType(S, I)

@@ -38,13 +38,6 @@ from roofline.session import checkpoint_dir
 
 ship_by_value(__name__)
 
-STATE = T.StructType([
-    T.StructField("house_id", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("record_date", T.DateType()),
-    T.StructField("region", T.StringType()),
-])
-
 CHANGE = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("house_id", T.StringType()),
