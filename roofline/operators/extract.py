@@ -21,6 +21,7 @@ from roofline.functions.columns import date_from_run_id, strip
 from roofline.functions.html import Node, parse
 from roofline.functions.shipping import ship_by_value
 from roofline.operators import ingest as ing
+from roofline.schemas import LISTING_PAGES
 
 ship_by_value("roofline.functions.html", __name__)
 
@@ -34,9 +35,14 @@ CARD_FIELDS = (
 CARD_TYPE = T.StructType(
     [T.StructField("card_idx", T.IntegerType())] + [T.StructField(f, S) for f in CARD_FIELDS]
 )
+# Page metadata carried through the parse, so no join back to the pages is needed.
+LIST_META = ("page_id", "run_id", "kind", "region", "community_id", "page_num", "final_url", "observed_at")
+DETAIL_META = ("page_id", "house_id", "observed_at")
+_META_TYPES = {f.name: f.dataType for f in LISTING_PAGES.fields}
+
 LIST_PAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
+    [T.StructField(c, _META_TYPES[c]) for c in LIST_META]
+    + [
         T.StructField("has_list", T.BooleanType()),
         T.StructField("challenge", T.BooleanType()),
         T.StructField("no_data_marker", T.BooleanType()),
@@ -45,8 +51,8 @@ LIST_PAGE_SCHEMA = T.StructType(
 )
 IMG_TYPE = T.StructType([T.StructField("src", S), T.StructField("alt", S)])
 DETAIL_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
+    [T.StructField(c, _META_TYPES[c]) for c in DETAIL_META]
+    + [
         T.StructField("body_len", T.IntegerType()),
         T.StructField("big_imgs", T.ArrayType(IMG_TYPE)),
         T.StructField("small_imgs", T.ArrayType(IMG_TYPE)),
@@ -172,8 +178,8 @@ def _list_pages_udf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         d = batch.to_pydict()
         rows = [
-            {"page_id": pid, **parse_list_page(kind, html)}
-            for pid, kind, html in zip(d["page_id"], d["kind"], d["html"])
+            {**{c: d[c][i] for c in LIST_META}, **parse_list_page(d["kind"][i], d["html"][i])}
+            for i in range(batch.num_rows)
         ]
         yield pa.RecordBatch.from_pylist(rows, schema=_arrow(LIST_PAGE_SCHEMA))
 
@@ -181,7 +187,10 @@ def _list_pages_udf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _detail_pages_udf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         d = batch.to_pydict()
-        rows = [{"page_id": pid, **parse_detail_page(html)} for pid, html in zip(d["page_id"], d["html"])]
+        rows = [
+            {**{c: d[c][i] for c in DETAIL_META}, **parse_detail_page(d["html"][i])}
+            for i in range(batch.num_rows)
+        ]
         yield pa.RecordBatch.from_pylist(rows, schema=_arrow(DETAIL_SCHEMA))
 
 
@@ -193,7 +202,7 @@ def _arrow(schema: T.StructType) -> pa.Schema:
             return pa.list_(conv(t.elementType))
         return {
             T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
-            T.BooleanType: pa.bool_(), T.DoubleType: pa.float64(),
+            T.BooleanType: pa.bool_(), T.DoubleType: pa.float64(), T.TimestampNTZType: pa.timestamp("us"),
         }[type(t)]
 
     return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
@@ -203,8 +212,7 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 def parsed_list_pages(pages: DataFrame, kinds: tuple[str, ...] = ("sale", "rent", "community")) -> DataFrame:
     """Page metadata joined with its parse (flags and cards), one row per list page."""
     lp = pages.where(F.col("kind").isin(*kinds))
-    parsed = lp.select("page_id", "kind", "html").mapInArrow(_list_pages_udf, LIST_PAGE_SCHEMA)
-    return lp.drop("html").join(parsed, "page_id")
+    return lp.select(*LIST_META, "html").mapInArrow(_list_pages_udf, LIST_PAGE_SCHEMA)
 
 
 def listing_cards(parsed: DataFrame) -> DataFrame:
@@ -435,12 +443,8 @@ def parsed_detail_pages(pages: DataFrame, min_body: int = 100) -> DataFrame:
     """Detail pages with their parse; pages whose stripped body text is shorter than
     ``min_body`` characters (stubs, blocked pages) yield nothing."""
     dp = pages.where(F.col("kind") == "detail")
-    parsed = dp.select("page_id", "html").mapInArrow(_detail_pages_udf, DETAIL_SCHEMA)
-    return (
-        dp.select("page_id", "house_id", "observed_at")
-        .join(parsed, "page_id")
-        .where(F.col("body_len") >= min_body)
-    )
+    parsed = dp.select(*DETAIL_META, "html").mapInArrow(_detail_pages_udf, DETAIL_SCHEMA)
+    return parsed.where(F.col("body_len") >= min_body)
 
 
 def latest_detail(parsed: DataFrame) -> DataFrame:
