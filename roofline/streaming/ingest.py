@@ -13,7 +13,8 @@ one stream, so every micro-batch sees markers and observations in arrival order.
    sightings, from which the change-only history is derived when read;
 4. recomputes the snapshots of the crawl days the batch touched from the stored
    observations of those days (exact medians stay exact);
-5. writes a commit marker.
+5. writes a commit marker, then the settled statuses of the regions whose
+   completion markers arrived in the batch.
 
 Every output goes to an ``epoch=N`` folder written in overwrite mode, so a batch
 replayed after a restart rewrites the same files, and readers only use committed
@@ -26,61 +27,60 @@ from __future__ import annotations
 import os
 import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roofline.functions.shipping import ship_by_value
 from roofline.operators import ingest as ing
 from roofline.schemas import CRAWL_MARKERS, RENT_OBSERVATIONS, SALE_OBSERVATIONS
 from roofline.session import checkpoint_dir
 
-ship_by_value(__name__)
+def fold_changes(rows: DataFrame, ok_days: DataFrame) -> DataFrame:
+    """Fold each house's rows, in seq order, over its prior state — as window expressions.
 
-CHANGE = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("house_id", T.StringType()),
-    T.StructField("record_date", T.DateType()),
-    T.StructField("old_price", T.DoubleType()),
-    T.StructField("new_price", T.DoubleType()),
-    T.StructField("unit_price", T.DoubleType()),
-    T.StructField("_row", T.StringType()),  # "change" or "state"
-    T.StructField("region", T.StringType()),
-])
+    ``rows``: house_id, seq, record_date, price, unit_price, region and ``_state`` (true
+    for the single prior-state row of a house, given the lowest seq). ``ok_days``: one
+    row per region with the array of its clean crawl days.
 
+    A row is accepted when its day is not older than every earlier row's day (the
+    state only moves forward); the state before a row is the last accepted row
+    before it. A row emits a change when it is accepted and the state is empty, was
+    cleared (a clean crawl of the state's region ran strictly between the two days)
+    or has another price. Returns the emitted rows (``_row`` = change) and each
+    house's new state (``_row`` = state).
+    """
+    rows = rows.dropDuplicates(["house_id", "seq"])
+    before = Window.partitionBy("house_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    prev_max = F.max("record_date").over(before)
+    rows = rows.withColumn(
+        "_acc", F.col("_state") | prev_max.isNull() | (F.col("record_date") >= prev_max)
+    )
 
-def fold_house(rows: pd.DataFrame) -> pd.DataFrame:
-    """One house: prior state (at most one row, ``_state`` true) then batch rows by seq.
+    def last_accepted(c: str):
+        return F.last(F.when(F.col("_acc"), F.col(c)), ignorenulls=True).over(before)
 
-    ``_ok`` holds the clean crawl days per region (same on every row).
-    """
-    ok_days: dict[str, set] = {}
-    okcol = rows["_ok"].iloc[0]
-    if okcol is not None:
-        for item in okcol:
-            ok_days.setdefault(item["region"], set()).update(item["days"] if item["days"] is not None else [])
-    st = rows[rows["_state"]]
-    price = date = region = None
-    if len(st):
-        price, date, region = st["price"].iloc[0], st["record_date"].iloc[0], st["region"].iloc[0]
-    out = []
-    seen: set = set()
-    house = rows["house_id"].iloc[0]
-    for r in rows[~rows["_state"]].sort_values("seq").itertuples(index=False):
-        if r.seq in seen:
-            continue
-        seen.add(r.seq)
-        if date is not None and r.record_date < date:
-            continue
-        cleared = date is not None and any(date < d < r.record_date for d in ok_days.get(region, ()))
-        if date is None or cleared or r.price != price:
-            out.append((r.seq, house, r.record_date, None if (date is None or cleared) else price,
-                        r.price, r.unit_price, "change", r.region))
-        price, date, region = r.price, r.record_date, r.region
-    if date is not None:
-        out.append((None, house, date, None, price, None, "state", region))
-    return pd.DataFrame(out, columns=[f.name for f in CHANGE.fields])
+    rows = rows.select(
+        "*", last_accepted("price").alias("_sp"), last_accepted("record_date").alias("_sd"),
+        last_accepted("region").alias("_sr"),
+    )
+    rows = rows.join(F.broadcast(ok_days.withColumnRenamed("region", "_sr")), "_sr", "left")
+    cleared = F.coalesce(
+        F.exists(F.col("days"), lambda d: (d > F.col("_sd")) & (d < F.col("record_date"))), F.lit(False)
+    )
+    fresh = F.col("_sd").isNull() | cleared
+    emit = ~F.col("_state") & F.col("_acc") & (fresh | (F.col("price") != F.col("_sp")))
+    changes = rows.where(emit).select(
+        "seq", "house_id", "record_date", F.when(~fresh, F.col("_sp")).alias("old_price"),
+        F.col("price").alias("new_price"), "unit_price", F.lit("change").alias("_row"), "region",
+    )
+    state = rows.where(F.col("_acc")).groupBy("house_id").agg(
+        F.max_by(F.struct("record_date", "price", "region"), "seq").alias("s")
+    ).select(
+        F.lit(None).cast("long").alias("seq"), "house_id", "s.record_date", F.lit(None).cast("double").alias("old_price"),
+        F.col("s.price").alias("new_price"), F.lit(None).cast("double").alias("unit_price"),
+        F.lit("state").alias("_row"), "s.region",
+    )
+    return changes.unionByName(state)
 
 
 class IngestStream:
@@ -151,9 +151,7 @@ class IngestStream:
         this = self.spark.read.parquet(self._path("markers", epoch))
         all_markers = this if all_markers is None else all_markers.drop("epoch").unionByName(this)
         ok = ing.ok_run_dates(ing.run_outcomes(all_markers, kind))
-        ok_arr = ok.groupBy("region").agg(F.collect_set("run_date").alias("days")).agg(
-            F.collect_list(F.struct("region", "days")).alias("_ok")
-        )
+        ok_days = ok.groupBy("region").agg(F.collect_set("run_date").alias("days"))
 
         # fold each touched house over its prior state
         prior = self.read("state", epoch)
@@ -164,11 +162,11 @@ class IngestStream:
         if prior is not None:
             last = prior.groupBy("house_id").agg(F.max_by(F.struct("price", "record_date", "region"), "epoch").alias("s"))
             last = last.join(rows.select("house_id").distinct(), "house_id", "left_semi").select(
-                "house_id", F.lit(None).cast("long").alias("seq"), "s.record_date", "s.price",
+                "house_id", F.lit(-(2**63)).cast("long").alias("seq"), "s.record_date", "s.price",
                 F.lit(None).cast("double").alias("unit_price"), "s.region", F.lit(True).alias("_state"),
             )
             rows = rows.unionByName(last)
-        folded = rows.crossJoin(F.broadcast(ok_arr)).groupBy("house_id").applyInPandas(fold_house, CHANGE)
+        folded = fold_changes(rows, ok_days)
         folded.write.mode("overwrite").parquet(self._path("folded", epoch))
         folded = self.spark.read.parquet(self._path("folded", epoch))
         folded.where(F.col("_row") == "state").select("house_id", F.col("new_price").alias("price"), "record_date", "region") \
@@ -182,6 +180,12 @@ class IngestStream:
         snap.write.mode("overwrite").parquet(self._path("snapshots", epoch))
         self._commit(epoch)
 
+        # settle: regions whose completion markers arrived in this batch get their
+        # listings' statuses written, after this batch's observations are committed
+        regions = this.select(F.coalesce("region", F.lit("")).alias("region")).distinct()
+        self.listings().join(regions, "region", "left_semi").select("house_id", "region", "status") \
+            .write.mode("overwrite").parquet(self._path("settled", epoch))
+
     # ---- running the stream -----------------------------------------------------------
     def run(self, obs_dir: str, markers_dir: str, checkpoint: str, obs_glob: str = "*",
             markers_glob: str = "*", max_files_per_trigger: int | None = None):
