@@ -427,3 +427,31 @@ def rent_yield(sale_listing: DataFrame, rent_listing: DataFrame, group: str = "r
         round_half_up(F.try_divide(F.col("_r") * 12, F.col("_s")) * 100, 2).alias("rent_yield_pct"),
         round_half_up(F.try_divide(F.col("_s"), F.col("_r"))).alias("price_to_rent_ratio"),
     )
+
+
+def price_cut_streaks(changes: DataFrame, min_cuts: int = 2) -> DataFrame:
+    """Runs of consecutive asking-price cuts per house (at least ``min_cuts`` in a row).
+
+    Consecutive history rows with a negative change share a run id (the running count
+    of non-cut rows before them), so each run is one group of one house: no group
+    spans houses and no row pairs are formed.
+    """
+    w = Window.partitionBy("house_id").orderBy("record_date")
+    cut = F.coalesce(F.col("diff") < 0, F.lit(False))
+    runs = changes.withColumn("_cut", cut).withColumn(
+        "_run", F.sum(F.when(~F.col("_cut"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    per = runs.where("_cut").groupBy("house_id", "_run").agg(
+        F.first("region").alias("region"),
+        F.min("record_date").alias("first_cut_date"),
+        F.max("record_date").alias("last_cut_date"),
+        F.count(F.lit(1)).alias("cuts"),
+        (-F.sum("diff")).alias("total_cut"),
+        F.min_by(F.col("price") - F.col("diff"), "record_date").alias("price_before"),
+        F.max_by("price", "record_date").alias("price_after"),
+    )
+    return per.where(F.col("cuts") >= min_cuts).select(
+        "house_id", "region", "first_cut_date", "last_cut_date", "cuts", "total_cut", "price_before",
+        "price_after", F.datediff("last_cut_date", "first_cut_date").alias("days"),
+        round_half_up(F.col("total_cut") / F.col("price_before") * 100, 1).alias("cut_pct"),
+    )

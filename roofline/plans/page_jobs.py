@@ -206,6 +206,38 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_summary_rent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rent crawl run and region: page counts and times beside the rent snapshot metrics."""
+    p = Pages(spark, base_dir)
+    keys = ["run_id", "region"]
+    rent_pages = p.pages.where(F.col("kind") == "rent").select("page_id", "elapsed_ms")
+    per_pages = (
+        p.outcomes.where(F.col("kind") == "rent")
+        .join(rent_pages, "page_id")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("listings").cast("long").alias("listings"),
+            F.avg("elapsed_ms").alias("avg_page_ms"),
+        )
+    )
+    q = p.rent_rows.where(
+        (F.col("rent_type") == ing.WHOLE_FLAT) & (F.col("rent_price") >= 100) & (F.col("area") > 0)
+    )
+    metrics = q.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_rentals"),
+        F.avg("rent_price").alias("avg_rent_price"),
+        F.avg(F.col("rent_price") / F.col("area")).alias("avg_unit_rent"),
+    )
+    med = ing.exact_median(q, keys, "rent_price", "median_rent_price")
+    out = per_pages.join(metrics, keys, "left").join(med, keys, "left")
+    return out.select(
+        *keys, "pages", "listings", "avg_page_ms",
+        F.coalesce("total_rentals", F.lit(0)).cast("long").alias("total_rentals"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("avg_rent_price", "median_rent_price", "avg_unit_rent")],
+    )
+
+
 def _page_ingest(p: Pages, kind: ing.Kind) -> dict[str, DataFrame]:
     valid, _ = ing.normalize_observations(p.observations(kind), kind)
     ok = p.ok_dates(kind)

@@ -90,6 +90,11 @@ def community_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.rent_yield(h.sale_listings, h.rent_listings, "community_id")
 
 
+def price_cut_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Houses whose asking price was cut at least twice in a row, with the total cut."""
+    return mk.price_cut_streaks(Housing(spark, base_dir).sale_changes)
+
+
 # The daily report set, in the order the brief presents it.
 DAILY_SET: tuple[str, ...] = (
     "latest_sale_snapshot", "latest_rent_snapshot", "price_drops", "new_listings",

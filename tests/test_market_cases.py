@@ -133,3 +133,25 @@ def test_supply_demand_delisted(spark):
     lst = spark.createDataFrame(rows, "house_id string, region string, first_seen_date date, last_seen_date date, status int")
     got = {r.record_date: (r.new_cnt, r.delisted_cnt) for r in mk.supply_demand(snap, lst).collect()}
     assert got == {day(1): (0, 0), day(2): (3, 2)}
+
+
+def test_price_cut_streaks_brute_force(spark, sf001):
+    """Compare with a plain-Python scan of each house's history."""
+    from roofline.plans import reports
+
+    got = sorted((r.house_id, str(r.first_cut_date), r.cuts, round(r.total_cut, 6))
+                 for r in reports.price_cut_streaks(spark, sf001).collect())
+    rows = sorted((r.house_id, r.record_date, r.price) for r in reports.price_changes(spark, sf001).collect())
+    expected, by_house = [], {}
+    for h, d, p in rows:
+        by_house.setdefault(h, []).append((d, p))
+    for h, hist in by_house.items():
+        run = []
+        for (d0, p0), (d1, p1) in zip(hist, hist[1:] + [(None, None)]):
+            if d1 is not None and p1 < p0:
+                run.append((d1, p0 - p1))
+            else:
+                if len(run) >= 2:
+                    expected.append((h, str(run[0][0]), len(run), round(sum(c for _, c in run), 6)))
+                run = []
+    assert got == sorted(expected)
