@@ -259,15 +259,14 @@ def sale_snapshots(valid: DataFrame) -> DataFrame:
     """
     keys = ["record_date", "region"]
     ok = (F.col("price") != 0) & (F.col("unit_price") != 0) & (F.col("area") != 0)
-    q = valid.where(ok)
-    aggs = q.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("int").alias("total_listings"),
-        F.avg("unit_price").alias("avg_unit_price"),
-        F.try_divide(F.sum("price"), F.sum("area")).alias("weighted_avg_price"),
+    # one pass over all rows gives every group, with conditional measures (NULL when none qualify)
+    aggs = valid.groupBy(*keys).agg(
+        F.count_if(ok).cast("int").alias("total_listings"),
+        F.avg(F.when(ok, F.col("unit_price"))).alias("avg_unit_price"),
+        F.try_divide(F.sum(F.when(ok, F.col("price"))), F.sum(F.when(ok, F.col("area")))).alias("weighted_avg_price"),
     )
-    med = exact_median(q, keys, "unit_price", "median_unit_price")
-    groups = valid.select(*keys).distinct()
-    out = groups.join(aggs, keys, "left").join(med, keys, "left")
+    med = exact_median(valid.where(ok), keys, "unit_price", "median_unit_price")
+    out = aggs.join(med, keys, "left")
     out = out.select(
         *keys,
         F.coalesce("total_listings", F.lit(0)).alias("total_listings"),
@@ -284,15 +283,13 @@ def rent_snapshots(valid: DataFrame) -> DataFrame:
     ok = (
         (F.col("rent_type") == WHOLE_FLAT) & (F.col("rent_price") >= 100) & (F.col("area") > 0)
     )
-    q = valid.where(ok)
-    aggs = q.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("int").alias("total_rentals"),
-        F.avg("rent_price").alias("avg_rent_price"),
-        F.avg(F.col("rent_price") / F.col("area")).alias("avg_unit_rent"),
+    aggs = valid.groupBy(*keys).agg(
+        F.count_if(ok).cast("int").alias("total_rentals"),
+        F.avg(F.when(ok, F.col("rent_price"))).alias("avg_rent_price"),
+        F.avg(F.when(ok, F.col("rent_price") / F.col("area"))).alias("avg_unit_rent"),
     )
-    med = exact_median(q, keys, "rent_price", "median_rent_price")
-    groups = valid.select(*keys).distinct()
-    out = groups.join(aggs, keys, "left").join(med, keys, "left")
+    med = exact_median(valid.where(ok), keys, "rent_price", "median_rent_price")
+    out = aggs.join(med, keys, "left")
     return out.select(
         *keys,
         F.coalesce("total_rentals", F.lit(0)).alias("total_rentals"),
@@ -310,12 +307,11 @@ def approx_snapshot_median(valid: DataFrame, accuracy: int = 10000) -> DataFrame
     """
     keys = ["record_date", "region"]
     ok = (F.col("price") != 0) & (F.col("unit_price") != 0) & (F.col("area") != 0)
-    aggs = valid.where(ok).groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("int").alias("total_listings"),
-        F.percentile_approx("unit_price", 0.5, accuracy).alias("approx_median_unit_price"),
+    aggs = valid.groupBy(*keys).agg(
+        F.count_if(ok).cast("int").alias("total_listings"),
+        F.percentile_approx(F.when(ok, F.col("unit_price")), 0.5, accuracy).alias("approx_median_unit_price"),
     )
-    groups = valid.select(*keys).distinct()
-    return groups.join(aggs, keys, "left").select(
+    return aggs.select(
         *keys,
         F.coalesce("total_listings", F.lit(0)).alias("total_listings"),
         F.coalesce("approx_median_unit_price", F.lit(0.0)).alias("approx_median_unit_price"),

@@ -155,3 +155,31 @@ def test_price_cut_streaks_brute_force(spark, sf001):
                     expected.append((h, str(run[0][0]), len(run), round(sum(c for _, c in run), 6)))
                 run = []
     assert got == sorted(expected)
+
+
+def test_approximate_queries_within_bounds(spark, sf001):
+    """Approximate median and distinct counts, checked against exact values in plain Python."""
+    import math
+
+    from roofline.plans import ingest_jobs
+
+    valid = ingest_jobs.normalize_observations(spark, sf001)
+    groups = {}
+    houses = {}
+    for r in valid.select("record_date", "region", "house_id", "price", "unit_price", "area").collect():
+        key = (r.record_date, r.region)
+        houses.setdefault(key, set()).add(r.house_id)
+        if r.price != 0 and r.unit_price != 0 and r.area != 0:
+            groups.setdefault(key, []).append(r.unit_price)
+    for r in ingest_jobs.approx_snapshot_median(spark, sf001).collect():
+        vals = sorted(groups.get((r.record_date, r.region), []))
+        n = len(vals)
+        assert r.total_listings == n
+        if n == 0:
+            assert r.approx_median_unit_price == 0
+            continue
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r.approx_median_unit_price]
+        assert any(abs(k - n / 2) <= 0.01 * n + 1 for k in ranks)
+    for r in ingest_jobs.approx_active_listings(spark, sf001).collect():
+        exact = len(houses[(r.record_date, r.region)])
+        assert math.floor(exact * 0.95) <= r.approx_houses <= math.ceil(exact * 1.05) and r.approx_houses >= 1
