@@ -83,6 +83,12 @@ def fold_changes(rows: DataFrame, ok_days: DataFrame) -> DataFrame:
     return changes.unionByName(state)
 
 
+# Tables a micro-batch writes, one folder per epoch.
+STREAM_TABLES = (
+    "markers", "observations", "quarantine", "partials", "sightings", "folded", "state", "snapshots", "settled",
+)
+
+
 class IngestStream:
     """Streaming ingest of one crawl kind into tables under ``out_dir``."""
 
@@ -112,14 +118,56 @@ class IngestStream:
         fs, p = self._fs(os.path.join(self._path("_commits"), str(epoch)))
         fs.create(p, True).close()
 
-    def read(self, table: str, before: int | None = None) -> DataFrame | None:
-        ids = self.committed(before)
-        fs, p = self._fs(self._path(table))
-        paths = [self._path(table, i) for i in ids]
-        paths = [q for q in paths if self._fs(q)[0].exists(self._fs(q)[1])]
-        if not paths:
+    def _ids(self, marker_dir: str, before: int | None) -> list[int]:
+        fs, p = self._fs(self._path(marker_dir))
+        if not fs.exists(p):
+            return []
+        ids = sorted(int(st.getPath().getName()) for st in fs.listStatus(p))
+        return [i for i in ids if before is None or i < before]
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p)
+
+    def read(self, table: str, before: int | None = None, base_before: int | None = None) -> DataFrame | None:
+        """A table's rows from committed epochs before ``before``: the newest compacted
+        base they cover (with its ``epoch`` column) plus the later epoch folders."""
+        limit = before if base_before is None else (base_before if before is None else min(before, base_before))
+        bases = self._ids("_compactions", limit)
+        base_n = bases[-1] if bases else None
+        parts = []
+        if base_n is not None:
+            bp = os.path.join(self._path(f"{table}_base"), f"upto={base_n}")
+            if self._exists(bp):
+                parts.append(self.spark.read.parquet(bp))
+        paths = [
+            self._path(table, i) for i in self.committed(before) if base_n is None or i > base_n
+        ]
+        paths = [q for q in paths if self._exists(q)]
+        if paths:
+            parts.append(self.spark.read.option("basePath", self._path(table)).parquet(*paths))
+        if not parts:
             return None
-        return self.spark.read.option("basePath", self._path(table)).parquet(*paths)
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra, allowMissingColumns=True)
+        return out
+
+    def compact(self, upto: int | None = None) -> int | None:
+        """Rewrite every committed epoch up to ``upto`` (default: the latest) of each stream
+        table into one base folder, so later reads open one folder instead of one per
+        micro-batch. Epoch folders are kept; readers simply stop listing them."""
+        ids = self.committed()
+        if not ids:
+            return None
+        n = ids[-1] if upto is None else upto
+        for table in STREAM_TABLES:
+            df = self.read(table, before=n + 1, base_before=n)
+            if df is not None:
+                df.write.mode("overwrite").parquet(os.path.join(self._path(f"{table}_base"), f"upto={n}"))
+        fs, p = self._fs(os.path.join(self._path("_compactions"), str(n)))
+        fs.create(p, True).close()
+        return n
 
     # ---- one micro-batch -----------------------------------------------------------
     def process(self, batch: DataFrame, epoch: int) -> None:

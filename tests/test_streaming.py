@@ -58,6 +58,8 @@ def test_micro_batches_restart_and_replay_match_batch(spark, sf0001, split_input
     ckpt = str(tmp_path / "ckpt")
     s = IngestStream(spark, ing.SALE, out)
     s.run(str(first), str(first), ckpt, obs_glob="obs-*", markers_glob="mk-*", max_files_per_trigger=1)
+    # Compact what has been committed so far; later batches and reads build on the base.
+    assert s.compact() == max(s.committed())
     # Restart on the full folder with the same checkpoint: only new files are read.
     for p in obs[2:] + mk[2:]:
         os.link(p, first / os.path.basename(p))
