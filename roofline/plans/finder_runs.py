@@ -7,6 +7,8 @@ stored data is deterministic and repeatable.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,3 +147,32 @@ def patch_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     detailed = f.pages.details.select("house_id").distinct().withColumn("detail_scraped", F.lit(True))
     out = sc.patch(f.rentals, delist.select("house_id", F.col("new_status").alias("status")), ["house_id"], ["status"])
     return sc.patch(out, detailed, ["house_id"], ["detail_scraped"])
+
+
+def write_finder_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Store the finder's tables: watchlist, commute cache, photo table and manifest,
+    houses still needing a detail page, rentals with watched delistings applied, the
+    day's alerts, and the score table with sent alerts acknowledged (today only).
+    Every table is rebuilt from the inputs, so a rerun leaves them unchanged."""
+    f = Finder(spark, base_dir)
+    scanned_ids = f.pages.pages.where(F.col("kind") == "community").select("community_id").distinct()
+    delist = fd.delist_watched(f.rentals, f.watchlist, f.scope, f.scores, scanned_ids)
+    rentals = sc.patch(f.rentals, delist.select("house_id", F.col("new_status").alias("status")), ["house_id"], ["status"])
+    alerts = fd.pending_alerts(f.scores, f.rentals, f.as_of)
+    scores = fd.acknowledge(f.scores, alerts.where("send").select("house_id"), f.as_of)
+    tables = {
+        "watchlist_communities": f.watchlist,
+        "community_commute": f.commute,
+        "rental_photos": f.pages.photos,
+        "photo_manifest": f.manifest,
+        "detail_needed": fd.rescore_candidates(f.rentals, f.watchlist, f.manifest)[1],
+        "rental_details": rentals,
+        "alerts": alerts,
+        "rental_scores": scores,
+    }
+    written = {}
+    for name, df in tables.items():
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        written[name] = path
+    return written

@@ -64,3 +64,27 @@ def test_detail_needed_is_the_complement(spark, sf001):
     have = {r.house_id for r in finder_jobs.rescore_candidates(spark, sf001).collect()}
     need = {r.house_id for r in finder_jobs.detail_needed(spark, sf001).collect()}
     assert not (have & need)
+
+
+def test_finder_tables_rerun_is_idempotent(spark, sf001, tmp_path):
+    from roofline.plans import finder_runs
+
+    out = str(tmp_path / "finder")
+    first = _snapshot(spark, finder_runs.write_finder_tables(spark, sf001, out))
+    second = _snapshot(spark, finder_runs.write_finder_tables(spark, sf001, out))
+    assert first == second
+    sent = {r.house_id for r in first["alerts"] if r.send}
+    for r in first["rental_scores"]:
+        if r.notified:
+            assert r.house_id in sent
+
+
+def test_ranking_csv_round_trip(spark, sf001, tmp_path):
+    from roofline.operators.commute import EXPORT_COLUMNS
+
+    path = str(tmp_path / "ranking")
+    rows = finder_jobs.ranking_export(spark, sf001, path=path)
+    back = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    assert back.columns == list(EXPORT_COLUMNS)
+    typed = back.select(*[F.col(c).cast(t) for c, t in rows.dtypes])
+    assert sorted(typed.collect()) == sorted(rows.collect())
