@@ -165,3 +165,33 @@ WHERE status = 1 AND community IS NOT NULL AND community <> '' AND community ILI
 ORDER BY community NULLS FIRST, community_id NULLS FIRST, region NULLS FIRST, biz_circle NULLS FIRST
 LIMIT 20
 """
+
+MERGE_WATCHLIST = r"""
+WITH e AS (
+  SELECT *, regexp_replace(community, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS key
+  FROM watchlist_changes WHERE op IN ('add', 'update', 'delete')
+),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY changed_at, change_id) AS ord
+  FROM e WHERE key IS NOT NULL AND key <> ''
+),
+ld AS (SELECT key, max(ord) FILTER (WHERE op = 'delete') AS del FROM o GROUP BY key),
+live AS (SELECT o.* FROM o JOIN ld USING (key) WHERE del IS NULL OR ord > del),
+cr AS (SELECT key, min(ord) FILTER (WHERE op = 'add') AS addo FROM live GROUP BY key),
+life AS (
+  SELECT l.*, cr.addo,
+         CASE WHEN json_valid(criteria_json) AND json_type(criteria_json) = 'OBJECT'
+              THEN json_transform(criteria_json, '"MAP(VARCHAR, VARCHAR)"')
+              ELSE MAP {} END AS crit
+  FROM live l JOIN cr USING (key) WHERE cr.addo IS NOT NULL AND l.ord >= cr.addo
+)
+SELECT key AS community,
+       arg_max(community_id, ord) FILTER (WHERE op = 'add' AND community_id IS NOT NULL) AS community_id,
+       arg_max(region, ord) FILTER (WHERE region IS NOT NULL) AS region,
+       arg_max(biz_circle, ord) FILTER (WHERE biz_circle IS NOT NULL) AS biz_circle,
+       coalesce(arg_max(is_active, ord) FILTER (WHERE op = 'update' AND is_active IS NOT NULL), true) AS is_active,
+       arg_max(crit, ord) FILTER (WHERE op = 'add') AS filter_criteria,
+       CAST(min(changed_at) FILTER (WHERE ord = addo) AS DATE) AS added_date,
+       arg_max(notes, ord) FILTER (WHERE notes IS NOT NULL) AS notes
+FROM life GROUP BY key
+"""

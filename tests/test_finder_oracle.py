@@ -21,6 +21,7 @@ CASES = [
     ("candidate_distribution", sql.CANDIDATE_DISTRIBUTION),
     ("market_comparables", sql.MARKET_COMPARABLES),
     ("search_communities", sql.SEARCH_COMMUNITIES),
+    ("merge_watchlist", sql.MERGE_WATCHLIST),
 ]
 
 
