@@ -251,12 +251,16 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, out: str) -> Data
     )
 
 
-def sale_snapshots(valid: DataFrame) -> DataFrame:
+def sale_snapshots(valid: DataFrame, dedup: bool = False) -> DataFrame:
     """Per crawl day and region: count, mean and exact median unit price, Σprice/Σarea.
 
-    Rows are not deduplicated (copies count again). Only rows with price, unit price
-    and area all non-zero qualify; a region with none gets zeros.
+    By default rows are not deduplicated (copies and repeat sightings count again, as
+    the stored snapshots always did); ``dedup=True`` counts each house once per run,
+    at its last arrival. Only rows with price, unit price and area all non-zero
+    qualify; a region with none gets zeros.
     """
+    if dedup:
+        valid = sightings(valid)
     keys = ["record_date", "region"]
     ok = (F.col("price") != 0) & (F.col("unit_price") != 0) & (F.col("area") != 0)
     # one pass over all rows gives every group, with conditional measures (NULL when none qualify)
@@ -277,8 +281,11 @@ def sale_snapshots(valid: DataFrame) -> DataFrame:
     return out.withColumn("weighted_avg_price_yuan", F.col("weighted_avg_price") * 10000)
 
 
-def rent_snapshots(valid: DataFrame) -> DataFrame:
-    """Per crawl day and region over whole-flat lets with rent ≥ 100 and area > 0."""
+def rent_snapshots(valid: DataFrame, dedup: bool = False) -> DataFrame:
+    """Per crawl day and region over whole-flat lets with rent ≥ 100 and area > 0
+    (``dedup=True``: each rental once per run, at its last arrival)."""
+    if dedup:
+        valid = sightings(valid)
     keys = ["record_date", "region"]
     ok = (
         (F.col("rent_type") == WHOLE_FLAT) & (F.col("rent_price") >= 100) & (F.col("area") > 0)

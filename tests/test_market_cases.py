@@ -183,3 +183,13 @@ def test_approximate_queries_within_bounds(spark, sf001):
     for r in ingest_jobs.approx_active_listings(spark, sf001).collect():
         exact = len(houses[(r.record_date, r.region)])
         assert math.floor(exact * 0.95) <= r.approx_houses <= math.ceil(exact * 1.05) and r.approx_houses >= 1
+
+
+def test_snapshot_dedup_option(spark):
+    o = obs(spark, [(0, "a", 300.0, 50.0, 60000.0, "东城区", 1), (0, "a", 310.0, 50.0, 62000.0, "东城区", 2),
+                    (0, "b", 800.0, 100.0, 80000.0, "东城区", 3)])
+    valid, _ = ing.normalize_observations(o, ing.SALE)
+    plain = ing.sale_snapshots(valid).collect()[0]
+    once = ing.sale_snapshots(valid, dedup=True).collect()[0]
+    assert (plain.total_listings, once.total_listings) == (3, 2)
+    assert once.median_unit_price == 71000.0
