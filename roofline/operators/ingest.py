@@ -9,9 +9,8 @@ Scale notes
   one house has at most one sighting per day, so no group can grow with the data.
 * Per-run deduplication uses ``groupBy(...).agg(max_by)``, which combines map-side,
   so replayed copies collapse before the shuffle.
-* Crawl outcomes reduce to one row per (region, run date), a table bounded by the
-  calendar and the six districts rather than by the observation volume; it is the
-  only side that is broadcast.
+* Crawl outcomes reduce to one row per region holding its clean crawl days, built
+  from the markers alone; it is broadcast only after its row count is measured.
 * Snapshot medians are exact without holding a group's rows in memory: values are
   first counted per (group, value), then walked in order with running sums.
 """
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roofline.functions.columns import date_from_run_id
+from roofline.session import checked_broadcast
 
 
 @dataclass(frozen=True)
@@ -151,8 +151,8 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
         latest = latest.withColumn(
             "last_update_date", F.coalesce("update_time", "last_seen_date")
         ).drop("update_time")
-    last_ok = ok_dates.groupBy("region").agg(F.max("run_date").alias("_last_ok"))
-    out = latest.join(F.broadcast(last_ok), "region", "left").withColumn(
+    last_ok = region_ok_days(ok_dates).select("region", F.array_max("days").alias("_last_ok"))
+    out = latest.join(checked_broadcast(last_ok, "last_ok_day"), "region", "left").withColumn(
         "status",
         F.when(F.col("_last_ok") > F.col("last_seen_date"), F.lit(0)).otherwise(F.lit(1)),
     )
@@ -166,25 +166,13 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
     return out.select(cols)
 
 
-def next_ok_dates(sights: DataFrame, ok_dates: DataFrame) -> DataFrame:
-    """For every (region, sighting day), the first clean crawl day strictly after it.
+def region_ok_days(ok_dates: DataFrame) -> DataFrame:
+    """One row per region: the sorted days on which its crawl finished cleanly.
 
-    Built over the distinct (region, day) pairs only, so its size is bounded by the
-    calendar times the districts and it can be broadcast into the per-house join.
+    Built from the crawl markers alone (one marker per run and region), so its size
+    follows the calendar, not the observations.
     """
-    days = sights.select(F.col("region"), F.col("record_date").alias("day")).distinct()
-    marks = ok_dates.select("region", F.col("run_date").alias("day"), F.lit(True).alias("_ok"))
-    both = days.withColumn("_ok", F.lit(False)).unionByName(marks)
-    w = (
-        Window.partitionBy("region")
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    return (
-        both.withColumn("next_ok", F.min(F.when(F.col("_ok"), F.col("day"))).over(w))
-        .where(~F.col("_ok"))
-        .select("region", "day", "next_ok")
-    )
+    return ok_dates.groupBy("region").agg(F.array_sort(F.collect_set("run_date")).alias("days"))
 
 
 def sightings_with_previous(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
@@ -195,24 +183,23 @@ def sightings_with_previous(sights: DataFrame, ok_dates: DataFrame, kind: Kind)
     when the price differs exactly, else NULL (nothing to emit).
     """
     w = Window.partitionBy("house_id").orderBy("record_date")
-    nxt = next_ok_dates(sights, ok_dates)
     prev = sights.select(
         "house_id", "record_date", "region", *kind.history_cols,
         F.lag("record_date").over(w).alias("prev_date"),
         F.lag("region").over(w).alias("prev_region"),
         F.lag(kind.price).over(w).alias("prev_price"),
     )
-    joined = prev.join(
-        F.broadcast(nxt.withColumnsRenamed({"region": "prev_region", "day": "prev_date"})),
-        ["prev_region", "prev_date"],
-        "left",
+    days = checked_broadcast(region_ok_days(ok_dates).withColumnRenamed("region", "prev_region"), "region_ok_days")
+    joined = prev.join(days, "prev_region", "left")
+    between = F.coalesce(
+        F.exists("days", lambda d: (d > F.col("prev_date")) & (d < F.col("record_date"))), F.lit(False)
     )
     reason = (
         F.when(F.col("prev_date").isNull(), F.lit("new"))
-        .when(F.col("next_ok") < F.col("record_date"), F.lit("relisted"))
+        .when(between, F.lit("relisted"))
         .when(F.col(kind.price) != F.col("prev_price"), F.lit("changed"))
     )
-    return joined.withColumn("reason", reason)
+    return joined.withColumn("reason", reason).drop("days")
 
 
 def history(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,3 +58,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest lookup table broadcast without question; beyond it a regular join is used.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def checked_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a small lookup table only after measuring it.
+
+    The table is written once to the checkpoint folder and its row count read from
+    the Parquet footers; above ``max_rows`` it is returned as is, so the join falls
+    back to a shuffle join instead of shipping an unexpectedly large side.
+    """
+    small = materialize(df, name)
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from roofline.operators import ingest as ing
 from roofline.schemas import CRAWL_MARKERS, RENT_OBSERVATIONS, SALE_OBSERVATIONS
-from roofline.session import checkpoint_dir
+from roofline.session import checked_broadcast, checkpoint_dir
 
 def fold_changes(rows: DataFrame, ok_days: DataFrame) -> DataFrame:
     """Fold each house's rows, in seq order, over its prior state — as window expressions.
@@ -63,7 +63,7 @@ def fold_changes(rows: DataFrame, ok_days: DataFrame) -> DataFrame:
         "*", last_accepted("price").alias("_sp"), last_accepted("record_date").alias("_sd"),
         last_accepted("region").alias("_sr"),
     )
-    rows = rows.join(F.broadcast(ok_days.withColumnRenamed("region", "_sr")), "_sr", "left")
+    rows = rows.join(checked_broadcast(ok_days.withColumnRenamed("region", "_sr"), "stream_ok_days"), "_sr", "left")
     cleared = F.coalesce(
         F.exists(F.col("days"), lambda d: (d > F.col("_sd")) & (d < F.col("record_date"))), F.lit(False)
     )
@@ -270,7 +270,7 @@ class IngestStream:
         flat = agg.select("house_id", "a.*", "first_seen_date", "last_seen_date")
         ok = ing.ok_run_dates(ing.run_outcomes(self.read("markers").drop("epoch"), kind))
         last_ok = ok.groupBy("region").agg(F.max("run_date").alias("_last_ok"))
-        out = flat.join(F.broadcast(last_ok), "region", "left").withColumn(
+        out = flat.join(checked_broadcast(last_ok, "stream_last_ok"), "region", "left").withColumn(
             "status", F.when(F.col("_last_ok") > F.col("last_seen_date"), 0).otherwise(1)
         )
         cols = ["house_id", *kind.attr_cols, "first_seen_date", "last_seen_date"]
