@@ -17,6 +17,7 @@ Scale notes
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -151,8 +152,8 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
         latest = latest.withColumn(
             "last_update_date", F.coalesce("update_time", "last_seen_date")
         ).drop("update_time")
-    last_ok = region_ok_days(ok_dates).select("region", F.array_max("days").alias("_last_ok"))
-    out = latest.join(checked_broadcast(last_ok, "last_ok_day"), "region", "left").withColumn(
+    last_ok = _lookups(ok_dates)["span"].select("region", F.col("hi").alias("_last_ok"))
+    out = latest.join(last_ok, "region", "left").withColumn(
         "status",
         F.when(F.col("_last_ok") > F.col("last_seen_date"), F.lit(0)).otherwise(F.lit(1)),
     )
@@ -166,13 +167,31 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
     return out.select(cols)
 
 
-def region_ok_days(ok_dates: DataFrame) -> DataFrame:
-    """One row per region: the sorted days on which its crawl finished cleanly.
+_measured: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
-    Built from the crawl markers alone (one marker per run and region), so its size
-    follows the calendar, not the observations.
+
+def _lookups(ok_dates: DataFrame) -> dict:
+    """Measured lookups from one marker table, built and checked once.
+
+    ``span``: per region its first and last clean crawl day. ``next_ok``: for every
+    day of a region's span, the first clean crawl day strictly after it. Both come
+    from the markers alone and grow with the calendar, not with the observations.
     """
-    return ok_dates.groupBy("region").agg(F.array_sort(F.collect_set("run_date")).alias("days"))
+    hit = _measured.get(ok_dates)
+    if hit is None:
+        span = ok_dates.groupBy("region").agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
+        cal = span.select("region", F.explode(F.sequence("lo", "hi")).alias("day"))
+        marks = ok_dates.select("region", F.col("run_date").alias("day"), F.lit(True).alias("_ok"))
+        after = Window.partitionBy("region").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+        nxt = cal.join(marks, ["region", "day"], "left").select(
+            "region", "day", F.min(F.when(F.col("_ok"), F.col("day"))).over(after).alias("next_ok")
+        )
+        hit = {
+            "span": checked_broadcast(span, "region_ok_span"),
+            "next_ok": checked_broadcast(nxt, "region_next_ok"),
+        }
+        _measured[ok_dates] = hit
+    return hit
 
 
 def sightings_with_previous(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
@@ -189,17 +208,19 @@ def sightings_with_previous(sights: DataFrame, ok_dates: DataFrame, kind: Kind)
         F.lag("region").over(w).alias("prev_region"),
         F.lag(kind.price).over(w).alias("prev_price"),
     )
-    days = checked_broadcast(region_ok_days(ok_dates).withColumnRenamed("region", "prev_region"), "region_ok_days")
-    joined = prev.join(days, "prev_region", "left")
-    between = F.coalesce(
-        F.exists("days", lambda d: (d > F.col("prev_date")) & (d < F.col("record_date"))), F.lit(False)
-    )
+    look = _lookups(ok_dates)
+    span = look["span"].select(F.col("region").alias("prev_region"), "lo")
+    nxt = look["next_ok"].select(F.col("region").alias("prev_region"), F.col("day").alias("prev_date"), "next_ok")
+    joined = prev.join(span, "prev_region", "left").join(nxt, ["prev_region", "prev_date"], "left")
+    # the first clean crawl strictly after the previous sighting
+    next_ok = F.when(F.col("prev_date") < F.col("lo"), F.col("lo")).otherwise(F.col("next_ok"))
+    between = F.coalesce(next_ok < F.col("record_date"), F.lit(False))
     reason = (
         F.when(F.col("prev_date").isNull(), F.lit("new"))
         .when(between, F.lit("relisted"))
         .when(F.col(kind.price) != F.col("prev_price"), F.lit("changed"))
     )
-    return joined.withColumn("reason", reason).drop("days")
+    return joined.withColumn("reason", reason).drop("lo", "next_ok")
 
 
 def history(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:

@@ -67,9 +67,15 @@ BROADCAST_ROW_LIMIT = 200_000
 def checked_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a small lookup table only after measuring it.
 
-    The table is written once to the checkpoint folder and its row count read from
-    the Parquet footers; above ``max_rows`` it is returned as is, so the join falls
-    back to a shuffle join instead of shipping an unexpectedly large side.
+    The lookups passed here are derived from small inputs (crawl markers, page-run
+    lists), so counting them is one small job; above ``max_rows`` the table is
+    returned unhinted and the join falls back to a shuffle join instead of shipping
+    an unexpectedly large side. ``name`` labels the measurement in the job list.
     """
-    small = materialize(df, name)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    spark = df.sparkSession
+    spark.sparkContext.setJobDescription(f"measure lookup {name}")
+    try:
+        n = df.count()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    return F.broadcast(df) if n <= max_rows else df
