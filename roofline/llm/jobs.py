@@ -14,6 +14,7 @@ from roofline.llm.decontaminate import contamination
 from roofline.llm.language import fit, identify
 from roofline.llm.licenses import licences
 from roofline.llm.pieces import encoded
+from roofline.llm.quality import judged
 from roofline.llm.simhash import near_duplicates
 from roofline.sources.tables import table_path
 
@@ -70,3 +71,10 @@ def document_pieces(spark: SparkSession, folder: str, model: str | None = None)
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that show junk text, and whether each document is kept."""
+    found = judged(stored(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc.doc_id", *counts, "base_failed", "kept", "quality", "votes")
