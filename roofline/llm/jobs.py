@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from roofline.llm.decontaminate import contamination
 from roofline.llm.language import fit, identify
 from roofline.llm.licenses import licences
+from roofline.llm.lines import without_repeats
 from roofline.llm.pieces import encoded
 from roofline.llm.quality import judged
 from roofline.llm.simhash import near_duplicates
+from roofline.llm.toxicity import fit as fit_toxicity
+from roofline.llm.toxicity import toxicity
 from roofline.sources.tables import table_path
 
 
@@ -78,3 +81,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = judged(stored(spark, folder, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select("doc.doc_id", *counts, "base_failed", "kept", "quality", "votes")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How probably each document is toxic, learned from three quarters of the labels.
+
+    held_out marks the documents whose labels the model never saw.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = stored(spark, folder, "documents")
+    model = fit_toxicity(docs, stored(spark, folder, "labels").where(~held_out))
+    return toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
+        "passages",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without passages of 50 words or more that an earlier document holds."""
+    return without_repeats(stored(spark, folder, "documents"), min_words=50).select("doc_id", "text", "lines_cut")
