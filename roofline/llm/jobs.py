@@ -6,6 +6,7 @@ Each job reads whole tables and returns one row per document, page or message.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from roofline.llm.quality import judged
 from roofline.llm.simhash import near_duplicates
 from roofline.llm.toxicity import fit as fit_toxicity
 from roofline.llm.toxicity import toxicity
+from roofline.llm.warc import archive_pages, read_archive, resolve_revisits
+from roofline.session import checkpoint_dir
 from roofline.sources.tables import table_path
 
 
@@ -103,3 +106,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages of 50 words or more that an earlier document holds."""
     return without_repeats(stored(spark, folder, "documents"), min_words=50).select("doc_id", "text", "lines_cut")
+
+
+def archived_pages(spark: SparkSession, folder: str, captured: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Every stored page after archiving: its record, or the record that its equal payload refers to.
+
+    Writes the pages as WARC files, then a second archive with each payload once, and
+    reads that back. Both stay in the shared checkpoint folder.
+    """
+    archives = os.path.join(checkpoint_dir(spark), "archives", uuid.uuid4().hex)
+    captures, resolved = os.path.join(archives, "captures"), os.path.join(archives, "resolved")
+    archive_pages(stored(spark, folder, "pages"), captures, captured)
+    resolve_revisits(spark, captures, resolved)
+    records = read_archive(spark, resolved, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
