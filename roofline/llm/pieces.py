@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
-CACHED = 700_000  # words remembered by a worker process, about 0.2 GB
+CACHED = 500_000  # short texts remembered by a worker process, about 0.15 GB
+SHORT = 48
+ROWS_AT_ONCE = 128
 
 
 class PieceModel:
@@ -52,7 +54,11 @@ class PieceModel:
         self.bytes_of |= {k: p.replace(BLANK, " ").encode() for p, k in self.ids.items()}
         # piece -> piece -> whether the second may follow the first; at most the vocabulary's pairs
         self.follows: dict[str, dict[str, bool]] = defaultdict(dict)
-        self.words: dict[str, list[int]] = {}
+        # the same by id, for short texts; after a character without a piece anything may follow
+        self.pairs: dict[int, dict[int, bool]] = defaultdict(dict)
+        self.names = {k: p for p, k in self.ids.items()}
+        self.free = frozenset(self.byte_ids.values())
+        self.words: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: neighbours are merged, best score first and leftmost among equals."""
@@ -120,22 +126,46 @@ class PieceModel:
             stop -= len(ends[stop])
         return pieces[::-1]
 
+    def word(self, text: str) -> tuple[int, ...]:
+        """Ids of a short text by the same rule as ``search``, worked out from those of its beginning.
+
+        The last piece is the one that may follow the last piece of what stands before
+        it; beginnings are shared by many words and remembered.
+        """
+        if (found := self.words.get(text)) is not None:
+            return found
+        for start in range(max(0, len(text) - self.longest), len(text)):
+            if (k := self.ids.get(text[start:])) is None:
+                if start < len(text) - 1 or text[start] in self.ids:
+                    continue
+                found = (*(self.word(text[:start]) if start else ()), *self.spell([text[start]]))
+                break
+            before = self.word(text[:start]) if start else ()
+            last = before[-1] if before else -1
+            after = self.pairs[last]
+            if (fits := after.get(k)) is None:
+                fits = after[k] = last in self.free or self.may_follow(self.names.get(last, ""), text[start:])
+            if fits:
+                found = (*before, k)
+                break
+        if len(self.words) < CACHED:
+            self.words[text] = found
+        return found
+
     def encode(self, text: str | None) -> list[int] | None:
         """The ids of a text; [] for an empty one and None for a missing one.
 
         Where no piece spans the boundary before a blank or around a line break, all
-        paths meet there: words are searched one by one and frequent ones remembered.
+        paths meet there, so words are taken one by one; only long ones need the window.
         """
         if not text:
             return None if text is None else []
         found: list[int] = []
-        words = self.words
+        known = self.words.get
         text = BLANK + text.replace(" ", BLANK)
         for word in WORD.findall(text) if self.words_apart else [text]:
-            if (ids := words.get(word)) is None:
-                ids = [k for part in self.search(word) for k in part]
-                if len(words) < CACHED and len(word) < 64:
-                    words[word] = ids
+            if (ids := known(word)) is None:
+                ids = self.word(word) if len(word) <= SHORT else [k for part in self.search(word) for k in part]
             found += ids
         return found
 
@@ -166,11 +196,18 @@ def encode(text: Column, model: Broadcast[dict]) -> Column:
 
     def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield lists([built(model).encode(t) for t in column.to_pylist()])
+            parts = slices(column)
+            yield pa.concat_arrays([lists([built(model).encode(t) for t in part]) for part in parts])
 
     return F.arrow_udf(batches, "array<int>")(text)
 
 
+def slices(column: pa.Array) -> Iterator[list]:
+    """A column's values in lists of a few rows, at least one, so that few are Python objects at a time."""
+    for start in range(0, max(len(column), 1), ROWS_AT_ONCE):
+        yield column.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
 def lists(rows: list[list[int] | None]) -> pa.Array:
     """An Arrow list column, built from one flat array."""
     ends = np.cumsum([0, *(len(r) if r else 0 for r in rows)])
@@ -184,7 +221,8 @@ def decode(ids: Column, model: Broadcast[dict]) -> Column:
 
     def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([built(model).decode(row) for row in column.to_pylist()], pa.string())
+            parts = slices(column)
+            yield pa.concat_arrays([pa.array([built(model).decode(row) for row in part], pa.string()) for part in parts])
 
     return F.arrow_udf(batches, "string")(ids)
 
