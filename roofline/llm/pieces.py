@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-WORD = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
-CACHED = 500_000  # short texts remembered by a worker process, about 0.15 GB
+LATIN = "0-9A-Za-z\u00c0-\u024f"
+WORD = re.compile(f"{BLANK}+[^{BLANK}\n{LATIN}]*[{LATIN}]*|[^{BLANK}\n{LATIN}]+[{LATIN}]*|[{LATIN}]+|\n")
+CACHED = 400_000  # short texts remembered by a worker process, about 0.1 GB
 SHORT = 48
 ROWS_AT_ONCE = 128
 
@@ -48,9 +49,9 @@ class PieceModel:
         self.longest = max(map(len, self.ids), default=1)
         # every beginning of a piece, and whether it is a piece itself
         self.beginnings = {p[:k]: False for p in self.ids for k in range(1, len(p))} | dict.fromkeys(self.ids, True)
-        inner = {pair for p in self.ids for pair in pairwise(p)}
-        self.words_apart = not any(b == BLANK != a or "\n" in (a, b) for a, b in inner)
-        self.bytes_of: dict[int, bytes] = {k: bytes([b]) for b, k in self.byte_ids.items()}
+        inner = {a + b for p in self.ids for a, b in pairwise(p)}
+        self.words_apart = all(len(WORD.findall(pair)) == 1 for pair in inner)
+        self.bytes_of = {k: bytes([b]) for b, k in self.byte_ids.items()}
         self.bytes_of |= {k: p.replace(BLANK, " ").encode() for p, k in self.ids.items()}
         # piece -> piece -> whether the second may follow the first; at most the vocabulary's pairs
         self.follows: dict[str, dict[str, bool]] = defaultdict(dict)
@@ -155,8 +156,9 @@ class PieceModel:
     def encode(self, text: str | None) -> list[int] | None:
         """The ids of a text; [] for an empty one and None for a missing one.
 
-        Where no piece spans the boundary before a blank or around a line break, all
-        paths meet there, so words are taken one by one; only long ones need the window.
+        Where no piece spans the boundary before a blank, around a line break or behind a
+        word, all paths meet there, so words are taken one by one; only long ones need the
+        window.
         """
         if not text:
             return None if text is None else []
@@ -236,10 +238,19 @@ def encoded(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str
     occur; extra columns are left out.
     """
     model = read_model(docs.sparkSession, model_path)
-    ids = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), encode(F.col(text), model).alias("ids"))
-    return ids.select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_ids"),
-        (decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
+
+    def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = []
+            for texts in slices(column):
+                pieces = built(model)
+                ids = [pieces.encode(t) for t in texts]
+                same = [None if t is None else pieces.decode(row) == t for t, row in zip(texts, ids, strict=True)]
+                parts.append(pa.StructArray.from_arrays([lists(ids), pa.array(same, pa.bool_())], fields=list(kind)))
+            yield pa.concat_arrays(parts)
+
+    found = F.arrow_udf(batches, "struct<ids: array<int>, round_trip: boolean>")(F.col(text))
+    return docs.select(F.col(doc_id).alias("doc_id"), found.alias("found")).select(
+        "doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).cast("long").alias("n_ids"), "found.round_trip"
     )
