@@ -107,13 +107,15 @@ class LanguageModel:
         for k in range(length[0] if len(length) else 0):
             going = np.searchsorted(-length, -k, "left")  # parts longer than k come first
             step = self.table[state[:, :going] + symbols[at[:going] + k]]
-            new[:, :going] += step & 1
+            new[:, :going] += step & (k > 0)  # the first phrase counts from the start
             state[:, :going] = step >> 1
         counts = np.stack([np.bincount(owner, row, len(texts)) for row in new], axis=1) if len(new) else new.T
         return counts, n, letters[ends] - letters[starts]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language of each text and how far ahead it is: 1 less its share of the runner-up's phrases."""
+        if not self.languages:
+            return ["und"] * len(texts), [0.0] * len(texts)
         whole = [t or "" for t in texts]
         pieces = [(k, t[a : a + AT_ONCE]) for k, t in enumerate(whole) for a in range(0, len(t), AT_ONCE)]
         phrases, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
@@ -125,8 +127,6 @@ class LanguageModel:
             np.add.at(phrases, owners, counts)
             np.add.at(letters, owners, some)
             pieces = pieces[now:]
-        if not self.languages:
-            return ["und"] * len(texts), [0.0] * len(texts)
         relative = phrases / self.usual
         best = np.argmin(relative, axis=1)
         ranked = np.sort(relative, axis=1)

@@ -125,7 +125,7 @@ class ToxicityModel(NamedTuple):
 
 
 def word_scores(
-    counts: dict[str, tuple[int, int]], lines: tuple[int, int], prior_weight: float = 100.0, least_ratio: float = 20.0, least_odds: float = 1.5
+    counts: dict[str, tuple[int, int]], lines: tuple[int, int], prior_weight: float = 30.0, least_ratio: float = 20.0, least_odds: float = 1.5
 ) -> dict[str, float]:
     """Log-odds of each feature from the number of clean and toxic lines that hold it.
 
