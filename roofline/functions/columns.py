@@ -35,3 +35,13 @@ def date_from_run_id(col: Column) -> Column:
 def starts_with(col: Column, prefix: Column) -> Column:
     return F.substring(col, 1, F.length(prefix)) == prefix
 
+
+
+def whole_json(text: Column) -> Column:
+    """A text as JSON value, NULL unless all of it is one.
+
+    Spark's parser ignores what follows the first value; inside brackets it does not.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roofline.functions.columns import round_half_even, starts_with
+from roofline.functions.columns import round_half_even, starts_with, whole_json
 from roofline.operators.finder import DEFAULT_DEST
 from roofline.operators.ingest import WHOLE_FLAT
 
@@ -32,7 +32,7 @@ def _num(v: Column, path: str) -> Column:
 
 def parse_routes(replies: DataFrame) -> DataFrame:
     """One row per stored reply: coordinates (geocode) or minutes and metres (routes)."""
-    v = F.try_parse_json("body")
+    v = whole_json(F.col("body"))
     r = replies.withColumn("_v", v)
     v = F.col("_v")
     status_ok = (F.schema_of_variant(F.try_variant_get(v, "$.status", "variant")) == "STRING") & (

@@ -286,7 +286,7 @@ def listing_attributes(cards: DataFrame) -> DataFrame:
             F.regexp_extract(F.coalesce("community_href", F.lit("")), r"/xiaoqu/(\d+)\.html", 1) != "",
             F.regexp_extract(F.col("community_href"), r"/xiaoqu/(\d+)\.html", 1),
         ).alias("community_id"),
-        F.coalesce(F.when(upd != "", F.to_date(upd)), F.to_date("observed_at")).alias("update_date"),
+        F.coalesce(upd.try_cast("date"), F.to_date("observed_at")).alias("update_date"),
         F.col("info_text").alias("address_raw"),
     )
     return out

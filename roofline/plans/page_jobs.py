@@ -158,7 +158,7 @@ def manifest(photos: DataFrame, files: DataFrame) -> DataFrame:
         .when(url.contains(".gif"), F.lit(".gif"))
         .otherwise(F.lit(".jpg"))
     )
-    path = F.concat(F.lit("images/"), F.col("house_id"), F.lit("/"), F.lpad(F.col("photo_idx").cast("string"), 3, "0"), ext)
+    path = F.concat(F.lit("images/"), F.col("house_id"), F.lit("/"), F.format_string("%03d", F.col("photo_idx")), ext)
     have = files.select(F.col("path").alias("_p"), F.lit(True).alias("_have")).distinct()
     return (
         photos.withColumn("path", path)

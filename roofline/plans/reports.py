@@ -139,12 +139,11 @@ def run_report_set(
 ) -> DataFrame:
     """Run reports one by one, isolating failures, and return one status row per report.
 
-    Shared inputs (listings, history, snapshots) are persisted once for the whole set.
+    Each report builds the inputs it needs, so a missing table fails only the reports that read it.
     With ``out_dir``, each result is written as its own table and the status table
     beside them; the row count is read back from the written table.
     """
     h = Housing(spark, base_dir)
-    h.persist()
     builders = builders or _report_builders(h)
     rows = []
     for name in names:
@@ -158,8 +157,7 @@ def run_report_set(
                 n = df.count()
             rows.append((name, "ok" if n > 0 else "empty", n, None))
         except Exception as exc:  # a failing report is recorded, the rest still run
-            rows.append((name, "error", 0, f"{type(exc).__name__}: {exc}"[:2000]))
-    h.unpersist()
+            rows.append((name, "error", 0, f"{type(exc).__name__}: {exc}"))
     status = spark.createDataFrame(rows, STATUS_SCHEMA)
     if out_dir is not None:
         status.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "_status"))

@@ -36,12 +36,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "roofl
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (local runs and tests) is a fresh folder
-    made under the system temporary directory and registered.
+    If the session names none, a local session gets a fresh temporary folder and a
+    cluster one in its warehouse, which executors share.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="roofline-ckpt-")
+        if spark.sparkContext.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="roofline-ckpt-")
+        else:
+            path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_checkpoints-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
@@ -57,7 +60,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Largest lookup table broadcast without question; beyond it a regular join is used.

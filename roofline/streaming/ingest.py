@@ -228,9 +228,11 @@ class IngestStream:
         snap.write.mode("overwrite").parquet(self._path("snapshots", epoch))
         self._commit(epoch)
 
-        # settle: regions whose completion markers arrived in this batch get their
-        # listings' statuses written, after this batch's observations are committed
-        regions = this.select(F.coalesce("region", F.lit("")).alias("region")).distinct()
+        # settle: statuses are written for regions with completion markers once this batch's
+        # observations are committed, and again if more of their observations arrive later
+        region = F.coalesce("region", F.lit("")).alias("region")
+        late = valid.select(region).join(all_markers.select(region), "region", "left_semi")
+        regions = this.select(region).unionByName(late).distinct()
         self.listings().join(regions, "region", "left_semi").select("house_id", "region", "status") \
             .write.mode("overwrite").parquet(self._path("settled", epoch))
 

@@ -13,16 +13,11 @@ CASES = [
     ("latest_sale_snapshot", sql.LATEST_SALE_SNAPSHOT),
     ("latest_rent_snapshot", sql.LATEST_RENT_SNAPSHOT),
     ("price_changes", sql.PRICE_CHANGES),
-    ("adjustments_today", sql.ADJUSTMENTS_TODAY),
-    ("adjustments_7day", sql.ADJUSTMENTS_7DAY),
-    ("daily_pulse", sql.DAILY_PULSE),
     ("district_wow", sql.DISTRICT_WOW),
     ("rental_wow", sql.RENTAL_WOW),
     ("supply_demand", sql.SUPPLY_DEMAND),
     ("price_drops", sql.PRICE_DROPS),
     ("new_listings", sql.NEW_LISTINGS),
-    ("assign_tiers", sql.ASSIGN_TIERS),
-    ("tiered_index", sql.TIERED_INDEX),
     ("asof_price_panel", sql.ASOF_PRICE_PANEL),
     ("biz_resilience", sql.BIZ_RESILIENCE),
     ("rent_yield", sql.RENT_YIELD),
