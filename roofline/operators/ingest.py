@@ -232,9 +232,12 @@ def history(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def exact_median(rows: DataFrame, keys: list[str], value: str, out: str, *more: Column) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
+    ``more`` are further aggregates of the same pass, over the distinct values; ``_c``
+    says how often each occurs.
+
     Values are first counted per (group, value) with a map-side combine, so a group
     is held as its distinct values only and the ordered walk can spill; no group is
     ever collected whole into memory.
@@ -255,7 +258,8 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, out: str) -> Data
                 + F.min(F.when((first < hi) & (F.col("_cum") >= hi), F.col(value)))
             )
             / 2
-        ).alias(out)
+        ).alias(out),
+        *more,
     )
 
 

@@ -106,7 +106,7 @@ WEEKLY_EXTRA: tuple[str, ...] = (
 )
 
 
-def _report_builders(h: Housing) -> dict[str, Callable[[], DataFrame]]:
+def report_builders(h: Housing) -> dict[str, Callable[[], DataFrame]]:
     return {
         "latest_sale_snapshot": lambda: mk.latest_sale_snapshot(h.sale_snapshots),
         "latest_rent_snapshot": lambda: mk.latest_rent_snapshot(h.rent_snapshots),
@@ -144,7 +144,7 @@ def run_report_set(
     beside them; the row count is read back from the written table.
     """
     h = Housing(spark, base_dir)
-    builders = builders or _report_builders(h)
+    builders = builders or report_builders(h)
     rows = []
     for name in names:
         try:
