@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ class Finder:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.housing = Housing(spark, base_dir)
-        self.pages = Pages(spark, base_dir)
+        self.pages = Pages(spark, base_dir, ("community",))
         self.tables = self.housing.tables
 
     @property
@@ -51,13 +51,15 @@ class Finder:
     def enrich(self, dest_name: str = fd.DEFAULT_DEST, cache: DataFrame | None = None) -> DataFrame:
         return cm.commute_enrich(cm.uncached_communities(self.rentals, cache, dest_name), self.routes, dest_name)
 
+    def commute_table(self, cache: DataFrame | None = None,
+                      dest_names: tuple[str, ...] = cm.DEFAULT_DESTS) -> DataFrame:
+        """The cache with lookups for its missing estates merged in."""
+        new = reduce(DataFrame.unionByName, [self.enrich(dest, cache) for dest in dest_names])
+        return cm.merge_commute(cache, new)
+
     @cached_property
     def commute(self) -> DataFrame:
-        new = None
-        for dest in cm.DEFAULT_DESTS:
-            part = self.enrich(dest)
-            new = part if new is None else new.unionByName(part)
-        return materialize(cm.merge_commute(None, new), "commute_table")
+        return materialize(self.commute_table(), "commute_table")
 
     @cached_property
     def found(self) -> DataFrame:
@@ -83,8 +85,8 @@ class Finder:
     def comparison(self) -> DataFrame:
         return fd.market_comparison(self.rentals, self.comparables, self.commute)
 
-    def commute_scores(self, area_default: float = 8.0) -> DataFrame:
-        return cm.commute_scores(self.rentals, self.commute, area_default=area_default)
+    def commute_scores(self, area_default: float = 8.0, regions: tuple[str, ...] = cm.DISTRICTS) -> DataFrame:
+        return cm.commute_scores(self.rentals, self.commute, regions, area_default)
 
 
 def merge_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,9 +97,9 @@ def parse_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return Finder(spark, base_dir).parsed_scores
 
 
-def score_table(spark: SparkSession, base_dir: str, rescore_date=None) -> DataFrame:
-    f = Finder(spark, base_dir)
-    return fd.score_table(f.parsed_scores, rescore_date=rescore_date)
+def score_table(spark: SparkSession, base_dir: str, rescore_date=None, prior: DataFrame | None = None) -> DataFrame:
+    """One score per house and day; ``prior`` is the stored table that the replies update."""
+    return fd.score_table(Finder(spark, base_dir).parsed_scores, rescore_date, prior)
 
 
 def high_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,8 +108,9 @@ def high_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def scored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Finder(spark, base_dir).scored
+def scored_listings(spark: SparkSession, base_dir: str, dest_name: str = fd.DEFAULT_DEST) -> DataFrame:
+    f = Finder(spark, base_dir)
+    return fd.scored_listings(f.rentals, f.watchlist, f.scores, f.commute, dest_name)
 
 
 def listing_filter(spark: SparkSession, base_dir: str, **conditions) -> DataFrame:
@@ -187,16 +190,18 @@ def parse_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def uncached_communities(spark: SparkSession, base_dir: str, dest_name: str = fd.DEFAULT_DEST,
-                         max_price=None, layout_prefix=None) -> DataFrame:
-    return cm.uncached_communities(Finder(spark, base_dir).rentals, None, dest_name, max_price, layout_prefix)
+                         max_price=None, layout_prefix=None, cache: DataFrame | None = None) -> DataFrame:
+    return cm.uncached_communities(Finder(spark, base_dir).rentals, cache, dest_name, max_price, layout_prefix)
 
 
 def commute_enrich(spark: SparkSession, base_dir: str, dest_name: str = fd.DEFAULT_DEST) -> DataFrame:
     return Finder(spark, base_dir).enrich(dest_name)
 
 
-def commute_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Finder(spark, base_dir).commute
+def commute_table(spark: SparkSession, base_dir: str, cache: DataFrame | None = None,
+                  dest_names: tuple[str, ...] = cm.DEFAULT_DESTS) -> DataFrame:
+    """Commutes per estate and destination; ``cache`` is the stored table to add to."""
+    return Finder(spark, base_dir).commute_table(cache, dest_names)
 
 
 def commute_communities(spark: SparkSession, base_dir: str, **params) -> DataFrame:
@@ -209,8 +214,9 @@ def discover_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     return cm.discover_communities(f.commute, f.rentals, f.watchlist)
 
 
-def commute_scores(spark: SparkSession, base_dir: str, area_default: float = 8.0) -> DataFrame:
-    return Finder(spark, base_dir).commute_scores(area_default)
+def commute_scores(spark: SparkSession, base_dir: str, area_default: float = 8.0,
+                   regions: tuple[str, ...] = cm.DISTRICTS) -> DataFrame:
+    return Finder(spark, base_dir).commute_scores(area_default, regions)
 
 
 def commute_ranking(spark: SparkSession, base_dir: str) -> DataFrame:

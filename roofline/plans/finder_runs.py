@@ -16,7 +16,7 @@ from roofline.functions.shipping import ship_by_value
 from roofline.operators import finder as fd
 from roofline.operators import scoring as sc
 from roofline.plans.finder_jobs import Finder
-from roofline.session import checkpoint_dir
+from roofline.session import checkpoint_dir, materialize
 
 ship_by_value(__name__)
 
@@ -66,30 +66,40 @@ def score_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return _score(Finder(spark, base_dir), None)
 
 
-def _store_and_alert(f: Finder, scored: DataFrame, as_of: Column, rescore: bool) -> DataFrame:
+def _store_and_alert(f: Finder, scored: DataFrame, rescore: bool, out_dir: str | None) -> DataFrame:
+    """The run's alerts. With ``out_dir``, the rentals, the alerts and the scores, with sent
+    ones acknowledged, are stored there; a rerun on the same input leaves them unchanged."""
+    # written once, so that the model is asked once and all branches see the same replies
+    scored = materialize(scored, "new_scores")
     new = scored.where(F.col("error").isNull()).select(
-        "house_id", as_of.alias("score_date"), "scores", "summary", "raw_output"
+        "house_id", f.as_of.alias("score_date"), "scores", "summary", "raw_output"
     )
     prior = f.scores
     if rescore:
-        prior = prior.where(F.col("score_date") != as_of)
+        prior = prior.where(F.col("score_date") != f.as_of)
     table = fd.score_table(new, prior=prior)
-    alerts = fd.pending_alerts(table.join(new.select("house_id"), "house_id", "left_semi"), f.rentals, as_of)
+    alerts = fd.pending_alerts(table.join(new.select("house_id"), "house_id", "left_semi"), f.rentals, f.as_of)
+    if out_dir is not None:
+        sent = fd.acknowledge(table, alerts.where("send").select("house_id"), f.as_of)
+        for name, df in (("rental_details", f.rentals), ("alerts", alerts), ("rental_scores", sent)):
+            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return alerts
 
 
-def finder_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
+def finder_rescore(spark: SparkSession, base_dir: str, model: sc.Model = replay_stored_reply,
+                   out_dir: str | None = None) -> DataFrame:
     """Clear today's scores, rescore active watched rentals with downloaded photos, alert."""
     f = Finder(spark, base_dir)
     houses = fd.rescore_candidates(f.rentals, f.watchlist, f.manifest)[0].select("house_id")
-    return _store_and_alert(f, _score(f, houses), f.as_of, rescore=True)
+    return _store_and_alert(f, _score(f, houses, model), rescore=True, out_dir=out_dir)
 
 
-def finder_no_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
+def finder_no_scrape(spark: SparkSession, base_dir: str, model: sc.Model = replay_stored_reply,
+                     out_dir: str | None = None) -> DataFrame:
     """Score the watched rentals unscored today that pass their estate's criteria, alert."""
     f = Finder(spark, base_dir)
     houses = fd.unscored_watchlist(f.rentals, f.watchlist, f.scores, f.as_of).select("house_id")
-    return _store_and_alert(f, _score(f, houses), f.as_of, rescore=False)
+    return _store_and_alert(f, _score(f, houses, model), rescore=False, out_dir=out_dir)
 
 
 def upsert_scanned(rentals: DataFrame, scope: DataFrame, as_of: Column) -> DataFrame:
@@ -123,7 +133,8 @@ def upsert_scanned(rentals: DataFrame, scope: DataFrame, as_of: Column) -> DataF
     return j.select(*[pick(c) for c in cols])
 
 
-def finder_full_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+def finder_full_scan(spark: SparkSession, base_dir: str, model: sc.Model = replay_stored_reply,
+                     out_dir: str | None = None) -> DataFrame:
     """Scan watched estates, delist missing, upsert rentals, score what needs it, alert."""
     f = Finder(spark, base_dir)
     scanned_ids = f.pages.pages.where(F.col("kind") == "community").select("community_id").distinct()
@@ -135,7 +146,7 @@ def finder_full_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     rentals = upsert_scanned(rentals, f.scope, f.as_of).checkpoint()
     f.housing.__dict__["rent_listings"] = rentals
     houses = fd.needs_scoring(f.scope, f.scores).select("house_id")
-    return _store_and_alert(f, _score(f, houses), f.as_of, rescore=False)
+    return _store_and_alert(f, _score(f, houses, model), rescore=False, out_dir=out_dir)
 
 
 def patch_flags(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from roofline.sources.tables import Tables
 
 class Pages:
     """Parsed pages of one data folder; each page is parsed once and the parse is stored
-    in the checkpoint folder, so every branch of a plan reads the same parse."""
+    in the checkpoint folder, so every branch of a plan reads the same parse. Only list
+    pages of the given kinds are parsed."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, kinds: tuple[str, ...] = ("sale", "rent", "community")):
         self.spark = spark
+        self.kinds = kinds
         self.tables = Tables(spark, base_dir)
 
     @cached_property
@@ -30,7 +32,7 @@ class Pages:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(ex.parsed_list_pages(self.pages), "parsed_list_pages")
+        return materialize(ex.parsed_list_pages(self.pages, self.kinds), "parsed_list_pages")
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -112,15 +114,15 @@ def listing_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sale_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Pages(spark, base_dir).sale_rows
+    return Pages(spark, base_dir, ("sale",)).sale_rows
 
 
 def rent_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Pages(spark, base_dir).rent_rows
+    return Pages(spark, base_dir, ("rent",)).rent_rows
 
 
 def community_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = Pages(spark, base_dir)
+    p = Pages(spark, base_dir, ("community",))
     return ex.community_listings(p.attributes, p.pages)
 
 
@@ -173,7 +175,7 @@ def manifest(photos: DataFrame, files: DataFrame) -> DataFrame:
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sale crawl run and region: page counts and times beside the snapshot metrics."""
-    p = Pages(spark, base_dir)
+    p = Pages(spark, base_dir, ("sale",))
     keys = ["run_id", "region"]
     sale_pages = p.pages.where(F.col("kind") == "sale").select("page_id", "elapsed_ms")
     per_pages = (
@@ -208,7 +210,7 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_summary_rent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rent crawl run and region: page counts and times beside the rent snapshot metrics."""
-    p = Pages(spark, base_dir)
+    p = Pages(spark, base_dir, ("rent",))
     keys = ["run_id", "region"]
     rent_pages = p.pages.where(F.col("kind") == "rent").select("page_id", "elapsed_ms")
     per_pages = (
@@ -251,12 +253,12 @@ def _page_ingest(p: Pages, kind: ing.Kind) -> dict[str, DataFrame]:
 
 def sale_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale listing table built straight from stored sale list pages."""
-    return _page_ingest(Pages(spark, base_dir), ing.SALE)["listings"]
+    return _page_ingest(Pages(spark, base_dir, ("sale",)), ing.SALE)["listings"]
 
 
 def rent_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental table built straight from stored rent list pages."""
-    return _page_ingest(Pages(spark, base_dir), ing.RENT)["listings"]
+    return _page_ingest(Pages(spark, base_dir, ("rent",)), ing.RENT)["listings"]
 
 
 def write_page_ingest(spark: SparkSession, base_dir: str, out_dir: str, kind: ing.Kind) -> dict[str, str]:
