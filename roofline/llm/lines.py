@@ -5,8 +5,9 @@ that follow: once the first 2**k lines are ranked, a pair of ranks orders twice
 Positions whose following lines occur nowhere else drop out, so each round works on
 less. The sort stops as soon as it reaches the shortest run worth deleting: positions
 that agree that far form one interval of the suffix array whose common prefix is long
-enough, and the intervals of neighbouring positions together cover the longest repeated
-run. All copies but the first of each run are deleted.
+enough. A longer run is covered by the shortest stretches that start at its lines and
+those that end at them, so these are looked up for every line. All copies but the first
+of each run are deleted.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from roofline.session import materialize
 
 
 def positions(docs: DataFrame, min_words: int, doc_id: str, text: str) -> DataFrame:
-    """A row per line with a word: its text's key, doc_id, place (at) among such lines, raw line number, line id, and reach.
+    """A row per line with a word: its text's key, doc_id, place (at) among such lines, raw line number, line id, reach and most.
 
     reach is how many lines from here on hold ``min_words`` words, 0 if the text ends before.
+    Stretches of reach to most lines from here on are the shortest for their first or last line.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            owners, numbers, places, ids, reaches = [], [], [], [], []
+            owners, numbers, places, ids, reaches, mosts = [], [], [], [], [], []
             for k, raw in enumerate(raw_texts(batch.column(2))):
                 if not raw:
                     continue
@@ -44,6 +46,9 @@ def positions(docs: DataFrame, min_words: int, doc_id: str, text: str) -> DataFr
                 numbers.append(kept)
                 places.append(np.arange(len(kept)))
                 reaches.append(np.where(stop < len(before), stop - np.arange(len(kept)), 0))
+                # a last line belongs to the latest start that still has enough words before it
+                longer = np.maximum(np.append(stop[1:], len(before)) - 1 - stop, 0)
+                mosts.append(reaches[-1] + longer[: len(kept)])
                 ids += [xxhash.xxh64_intdigest(lines[n]) for n in kept.tolist()]
                 owners.append(np.full(len(kept), k))
             owner = np.concatenate([*owners, np.zeros(0, int)]).astype(int)
@@ -56,13 +61,14 @@ def positions(docs: DataFrame, min_words: int, doc_id: str, text: str) -> DataFr
                     flat(numbers),
                     pa.array(np.array(ids, np.uint64).view(np.int64)),
                     flat(reaches),
+                    flat(mosts),
                 ],
-                ["doc", "doc_id", "at", "line", "rank", "reach"],
+                ["doc", "doc_id", "at", "line", "rank", "reach", "most"],
             )
 
     rows = docs.select(text_key(doc_id, text).alias("doc"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(read, f"doc long, doc_id {kind}, at int, line int, rank long, reach int")
+    return rows.mapInArrow(read, f"doc long, doc_id {kind}, at int, line int, rank long, reach int, most int")
 
 
 def text_key(doc_id: str, text: str) -> Column:
@@ -87,12 +93,13 @@ def later_copies(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", t
     every = materialize(positions(docs, min_words, doc_id, text), "lines")
     again = every.groupBy("rank").count().where("count > 1").select("rank")
     shared = materialize(every.join(again, "rank", "left_semi").dropDuplicates(["doc", "at"]), "shared-lines")
-    longest = shared.agg(F.max("reach")).first()[0] or 0
+    stretches = shared.where("reach > 0").withColumn("reach", F.explode(F.sequence("reach", "most"))).drop("rank", "most")
+    longest = shared.agg(F.max("most")).first()[0] or 0
     known, length, runs = shared.select("doc", "at", "rank"), 1, None
     while length <= longest:
         # a run of `reach` lines is two overlapping stretches of `length` lines, both ranked by now
         ends = known.select("doc", F.col("at").alias("next"), F.col("rank").alias("second"))
-        due = shared.where(F.col("reach").between(length, 2 * length - 1)).drop("rank").join(known, ["doc", "at"])
+        due = stretches.where(F.col("reach").between(length, 2 * length - 1)).join(known, ["doc", "at"])
         whole = due.withColumn("next", F.col("at") + F.col("reach") - length).join(ends, ["doc", "next"])
         found = whole.select(
             F.lit(length).alias("length"), F.col("rank").alias("first"), "second", "reach", "doc_id", "doc", "at", "line"

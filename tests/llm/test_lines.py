@@ -5,7 +5,7 @@ from tests.llm.corpora import ODD, documents, words
 
 
 def plain_cut(texts, least):
-    """Every shortest run of enough words, in reading order; a run seen before is cut."""
+    """Every run of enough words, however long, in reading order; a run seen before is cut."""
     seen, kept = set(), []
     for text in texts:
         raw = (text or "").split("\n")
@@ -18,7 +18,6 @@ def plain_cut(texts, least):
                     if run in seen:
                         cut |= set(range(at[a], at[b] + 1))
                     seen.add(run)
-                    break
         kept.append(text if text is None else "\n".join(line for k, line in enumerate(raw) if k not in cut))
     return kept
 
@@ -32,6 +31,13 @@ def test_repeated_runs_match_a_plain_scan(spark):
     assert all(r.items == "mine" and r.n_words == -1 for r in found)
 
 
+def test_short_last_lines_of_a_repeated_run_go_with_it(spark):
+    run = [words(1, 60), words(2, 20), words(3, 10)]
+    texts = ["\n".join(run), "\n".join([words(4, 5), *run, words(5, 5)]), "\n".join(run)]
+    found = without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.text, r.lines_cut) for r in found] == [(texts[0], 0), (f"{words(4, 5)}\n{words(5, 5)}", 3), ("", 3)]
+
+
 def test_passage_in_many_documents_stays_once(spark):
     passage = words(99, 55)
     texts = [f"{words(k, 20)}\n{passage}\n{words(100 + k, 20)}" for k in range(30)]
