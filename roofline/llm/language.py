@@ -74,10 +74,25 @@ class LanguageModel:
             self.roots.append(SYMBOLS * size)
             size += len(moves)
         self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
-        self.usual = np.ones(len(self.languages))
-        if usual:
-            phrases, n, _ = self.phrases([usual[x] for x in self.languages])
-            self.usual = np.maximum(np.diagonal(phrases), 1) / np.maximum(n, 1)
+        self.usual = self.balanced([usual[x] for x in self.languages]) if usual else np.ones(len(self.languages))
+
+    def balanced(self, texts: list[str]) -> np.ndarray:
+        """How many phrases a symbol count under each language, from one text per language outside its sample.
+
+        A short sample makes every text need many phrases, so a language's own rate alone
+        would draw other languages' texts to it. These rates put each pair of languages'
+        texts equally far on their own side, averaged over the pairs. A language whose text
+        has no letter gets the mean of the others.
+        """
+        phrases, n, letters = self.phrases(texts)
+        known = np.flatnonzero(letters)
+        usual = np.ones(len(texts))
+        if len(known):
+            rates = np.log(phrases[np.ix_(known, known)] / n[known, None])
+            found = np.exp((np.diagonal(rates) + rates.mean(axis=0) - rates.mean(axis=1)) / 2)
+            usual[:] = found.mean()
+            usual[known] = found
+        return usual
 
     def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' symbols in one array, runs of anything but letters as one blank, and each text's end in it."""
@@ -137,24 +152,35 @@ class LanguageModel:
         )
 
 
+def halves(texts: list[str]) -> tuple[str, str]:
+    """Every other text, and the rest; a single text is cut in two."""
+    if len(texts) == 1:
+        middle = (len(texts[0]) + 1) // 2
+        texts = [texts[0][:middle], texts[0][middle:]]
+    return "\n".join(texts[::2]), "\n".join(texts[1::2])
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 64, row_chars: int = 400) -> LanguageModel:
     """A model from at most ``rows`` labelled rows per language, ``row_chars`` characters of each.
 
     The rows are picked by a hash of their text, the same ones however the table is
-    partitioned. Half of them make the sample that texts are parsed with, the other
-    half tells how many phrases texts of the language usually need. Rows without a
-    text or language are passed over; without any row the model knows no language.
+    partitioned. Half of each language's rows make the sample that texts are parsed with,
+    the other half tells how many phrases texts usually need. Rows without a letter or
+    language are passed over; without any row the model knows no language.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+    begun = F.left(F.col(text), F.lit(row_chars))
+    known = labelled.where(begun.rlike(r"\p{L}") & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("pick")
     )
     chosen = known.groupBy("lang", F.pmod("pick", F.lit(rows)).alias("slot")).agg(F.min("pick").alias("pick"))
     picked = known.join(F.broadcast(chosen), ["lang", "pick"]).select("lang", "slot", F.left("text", F.lit(row_chars)).alias("text"))
-    samples: tuple[dict[str, str], dict[str, str]] = ({}, {})
+    texts: dict[str, list[str]] = {}
     for row in sorted(picked.distinct().collect()):
-        for half, texts in enumerate(samples):
-            texts[row.lang] = texts.get(row.lang, "") + (row.text + "\n" if row.slot % 2 == half else "")
-    return LanguageModel(*samples)
+        held = texts.setdefault(row.lang, [])
+        if row.text not in held:
+            held.append(row.text)
+    split = {lang: halves(held) for lang, held in texts.items()}
+    return LanguageModel({lang: half for lang, (half, _) in split.items()}, {lang: half for lang, (_, half) in split.items()})
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

@@ -100,6 +100,24 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.languages(unseen, language.fit(unseen.limit(0))).collect()} == {"und"}
 
 
+def test_language_with_a_single_row_gets_its_own_texts_only(spark):
+    syllables = {
+        "aa": "the ing and tion er of in re ha st",
+        "bb": "que la ment le ou de es ai re st",
+        "dd": "een van het ij oo ge er de in st",
+    }
+
+    def text(lang, seed, n_words=60):
+        pick = random.Random(seed)
+        return " ".join("".join(pick.choices(syllables[lang].split(), k=pick.randint(1, 4))) for _ in range(n_words))
+
+    known = [(text(lang, k), lang) for lang in ("aa", "bb") for k in range(40)] + [("12 %", "ee")]
+    unseen = [(text(lang, k), lang) for lang in syllables for k in range(100, 120)]
+    for n_words in (60, 15):
+        model = language.fit(spark.createDataFrame([*known, (text("dd", 1, n_words), "dd")], "text string, lang string"))
+        assert model.predict([t for t, _ in unseen])[0] == [lang for _, lang in unseen]
+
+
 def test_phrases_follow_the_longest_matches():
     model = language.LanguageModel({"aa": "abcabd", "bb": "xyz"})
     phrases, n, letters = model.phrases(["abdabc", "xyzx", ""])
