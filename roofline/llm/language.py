@@ -16,23 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS = 64  # blank, any rarer letter, and the commonest letters of the samples
+SYMBOLS = 64  # columns of the transition table: blank, letters outside the samples, and the commonest letters
 BLANK, RARE = 0, 1
 STRIDE = 256  # characters after which a parse starts anew, so that parts of a text run side by side
 AT_ONCE = 1 << 20  # characters held as numbers at once
 
 
-def suffix_automaton(symbols: list[int]) -> list[list[int]]:
-    """Transitions of the automaton that accepts every substring of ``symbols``; -1 where there is none."""
-    moves, suffix, length = [[-1] * SYMBOLS], [-1], [0]
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of the automaton that accepts every substring of ``symbols``, by state and symbol."""
+    moves: list[dict[int, int]] = [{}]
+    suffix, length = [-1], [0]
     last = 0
     for symbol in symbols:
         new = len(moves)
-        moves.append([-1] * SYMBOLS)
+        moves.append({})
         suffix.append(0)
         length.append(length[last] + 1)
         state, last = last, new
-        while state >= 0 and moves[state][symbol] < 0:
+        while state >= 0 and symbol not in moves[state]:
             moves[state][symbol] = new
             state = suffix[state]
         if state < 0:
@@ -40,11 +41,11 @@ def suffix_automaton(symbols: list[int]) -> list[list[int]]:
         target = moves[state][symbol]
         if length[target] > length[state] + 1:
             split = len(moves)
-            moves.append(list(moves[target]))
+            moves.append(dict(moves[target]))
             suffix.append(suffix[target])
             length.append(length[state] + 1)
             suffix[target] = split
-            while state >= 0 and moves[state][symbol] == target:
+            while state >= 0 and moves[state].get(symbol) == target:
                 moves[state][symbol] = split
                 state = suffix[state]
             target = split
@@ -56,23 +57,37 @@ class LanguageModel:
     """The suffix automata of one sample text per language, as one transition table.
 
     An entry holds the next state's place in the table, and in its lowest bit whether
-    the step began a new phrase because the old one could not be continued.
+    the step began a new phrase because the old one could not be continued. Every letter
+    of the samples is a symbol of its own; moves by those too rare for a column of the
+    table are kept in a sorted list.
     """
 
     def __init__(self, samples: dict[str, str], usual: dict[str, str] | None = None):
         self.languages = sorted(samples)
         letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-        self.codes = np.fromiter((RARE if chr(k).isalpha() else BLANK for k in range(0x110000)), np.uint8, 0x110000)
-        for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[: SYMBOLS - 2]):
+        self.n_symbols = max(SYMBOLS, RARE + 1 + len(letters))
+        kind = np.min_scalar_type(self.n_symbols)
+        self.codes = np.fromiter((RARE if chr(k).isalpha() else BLANK for k in range(0x110000)), kind, 0x110000)
+        for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))):
             self.codes[ord(c)] = RARE + 1 + k
         tables, self.roots, size = [], [], 0
+        scarce: dict[int, int] = {}
         for language in self.languages:
-            moves = np.array(suffix_automaton(self.symbols([samples[language]])[0].tolist()), np.int64)
+            found = suffix_automaton(self.symbols([samples[language]])[0].tolist())
+            moves = np.full((len(found), SYMBOLS), -1, np.int64)
+            for state, targets in enumerate(found):
+                for symbol, target in targets.items():
+                    if symbol < SYMBOLS:
+                        moves[state, symbol] = target
+                    else:
+                        scarce[SYMBOLS * (size + state) * self.n_symbols + symbol] = SYMBOLS * (size + target)
             again = np.maximum(moves[0], 0)
             step = np.where(moves < 0, 2 * SYMBOLS * (size + again) + 1, 2 * SYMBOLS * (size + moves))
             tables.append(step.astype(np.int32).ravel())
             self.roots.append(SYMBOLS * size)
             size += len(moves)
+        self.scarce = np.array(sorted(scarce), np.int64)
+        self.scarce_moves = np.array([scarce[k] for k in sorted(scarce)], np.int32)
         self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
         self.usual = self.balanced([usual[x] for x in self.languages]) if usual else np.ones(len(self.languages))
 
@@ -94,6 +109,18 @@ class LanguageModel:
             usual[known] = found
         return usual
 
+    def scarce_steps(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Table entries for symbols without a column, from states (languages x places)."""
+
+        def look(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys = start.astype(np.int64) * self.n_symbols + symbol
+            at = np.minimum(np.searchsorted(self.scarce, keys), len(self.scarce) - 1)
+            return self.scarce[at] == keys, self.scarce_moves[at]
+
+        roots = np.broadcast_to(np.array(self.roots, np.int32)[:, None], state.shape)
+        (goes, target), (begins, first) = look(state), look(roots)
+        return np.where(goes, 2 * target, 2 * np.where(begins, first, roots) + 1)
+
     def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' symbols in one array, runs of anything but letters as one blank, and each text's end in it."""
         lowered = [t.lower() for t in texts]
@@ -121,7 +148,13 @@ class LanguageModel:
         new = np.ones((len(self.languages), len(at)), np.int32)
         for k in range(length[0] if len(length) else 0):
             going = np.searchsorted(-length, -k, "left")  # parts longer than k come first
-            step = self.table[state[:, :going] + symbols[at[:going] + k]]
+            now = symbols[at[:going] + k]
+            if len(self.scarce):
+                step = self.table[state[:, :going] + np.minimum(now, SYMBOLS - 1)]
+                rare = np.flatnonzero(now >= SYMBOLS)
+                step[:, rare] = self.scarce_steps(state[:, rare], now[rare])
+            else:
+                step = self.table[state[:, :going] + now]
             new[:, :going] += step & (k > 0)  # the first phrase counts from the start
             state[:, :going] = step >> 1
         counts = np.stack([np.bincount(owner, row, len(texts)) for row in new], axis=1) if len(new) else new.T

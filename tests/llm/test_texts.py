@@ -124,6 +124,25 @@ def test_phrases_follow_the_longest_matches():
     assert phrases.tolist() == [[2, 6], [4, 2], [0, 0]] and n.tolist() == letters.tolist() == [6, 4, 0]
 
 
+def test_every_letter_of_the_samples_counts():
+    pick = random.Random(6)
+    letters = [chr(0x4E00 + k) for k in range(300)]
+    samples = {lang: "".join(pick.sample(letters * 3, 900)) for lang in ("aa", "bb")}
+    texts = [samples[lang][a : a + 20] + samples["aa"][a : a + 9] + "x" for lang in samples for a in range(0, 800, 50)]
+
+    def plain_phrases(text, sample):
+        n, start = 0, 0
+        while start < len(text):
+            stop = start + 1
+            while stop < len(text) and text[start : stop + 1] in sample:
+                stop += 1
+            n, start = n + 1, stop
+        return n
+
+    phrases, _, _ = language.LanguageModel(samples).phrases(texts)
+    assert phrases.tolist() == [[plain_phrases(t, samples[lang]) for lang in samples] for t in texts]
+
+
 def test_maximal_passages_match_a_plain_search():
     pick = random.Random(4)
     for _ in range(200):
