@@ -55,10 +55,6 @@ class PieceModel:
         self.bytes_of |= {k: p.replace(BLANK, " ").encode() for p, k in self.ids.items()}
         # piece -> piece -> whether the second may follow the first; at most the vocabulary's pairs
         self.follows: dict[str, dict[str, bool]] = defaultdict(dict)
-        # the same by id, for short texts; after a character without a piece anything may follow
-        self.pairs: dict[int, dict[int, bool]] = defaultdict(dict)
-        self.names = {k: p for p, k in self.ids.items()}
-        self.free = frozenset(self.byte_ids.values())
         self.words: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -127,38 +123,12 @@ class PieceModel:
             stop -= len(ends[stop])
         return pieces[::-1]
 
-    def word(self, text: str) -> tuple[int, ...]:
-        """Ids of a short text by the same rule as ``search``, worked out from those of its beginning.
-
-        The last piece is the one that may follow the last piece of what stands before
-        it; beginnings are shared by many words and remembered.
-        """
-        if (found := self.words.get(text)) is not None:
-            return found
-        for start in range(max(0, len(text) - self.longest), len(text)):
-            if (k := self.ids.get(text[start:])) is None:
-                if start < len(text) - 1 or text[start] in self.ids:
-                    continue
-                found = (*(self.word(text[:start]) if start else ()), *self.spell([text[start]]))
-                break
-            before = self.word(text[:start]) if start else ()
-            last = before[-1] if before else -1
-            after = self.pairs[last]
-            if (fits := after.get(k)) is None:
-                fits = after[k] = last in self.free or self.may_follow(self.names.get(last, ""), text[start:])
-            if fits:
-                found = (*before, k)
-                break
-        if len(self.words) < CACHED:
-            self.words[text] = found
-        return found
-
     def encode(self, text: str | None) -> list[int] | None:
         """The ids of a text; [] for an empty one and None for a missing one.
 
         Where no piece spans the boundary before a blank, around a line break or behind a
-        word, all paths meet there, so words are taken one by one; only long ones need the
-        window.
+        word, all paths meet there, so words are searched one by one and the ids of short ones
+        remembered.
         """
         if not text:
             return None if text is None else []
@@ -167,7 +137,9 @@ class PieceModel:
         text = BLANK + text.replace(" ", BLANK)
         for word in WORD.findall(text) if self.words_apart else [text]:
             if (ids := known(word)) is None:
-                ids = self.word(word) if len(word) <= SHORT else [k for part in self.search(word) for k in part]
+                ids = tuple(k for part in self.search(word) for k in part)
+                if len(word) <= SHORT and len(self.words) < CACHED:
+                    self.words[word] = ids
             found += ids
         return found
 

@@ -32,6 +32,16 @@ def test_window_gives_ids_out_before_the_text_ends():
     assert len(parts) > 10 and max(map(len, parts)) < 200
 
 
+def test_each_new_word_is_searched_once():
+    with open(MODEL, "rb") as file:
+        pieces = PieceModel(file.read())
+    searched, search = [], pieces.search
+    pieces.search = lambda text: searched.append(text) or search(text)
+    pieces.encode("one two one " + "long" * 20)
+    pieces.encode("two one three")
+    assert searched == [BLANK + word for word in ("one", "two", "long" * 20, "three")]
+
+
 def test_odd_rows(spark):
     found = encoded(documents(spark, ODD), MODEL).orderBy("doc_id").collect()
     assert found[0].ids is None and found[0].round_trip is None and found[0].n_ids == 0
