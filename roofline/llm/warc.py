@@ -161,10 +161,10 @@ def resolve_revisits(spark: SparkSession, source: str, target: str, min_bytes: i
         heads.select("page_id", "payload_digest")
         .join(originals, "payload_digest")
         .where("page_id < original")
-        .select("page_id", "original")
+        .select("page_id", "payload_digest", "original")
         .distinct()
     )
-    records = read_archive(spark, source).drop("refers_to", "record_type").join(revisits, "page_id", "left")
+    records = read_archive(spark, source).drop("refers_to", "record_type").join(revisits, ["page_id", "payload_digest"], "left")
     write_archive(
         records.withColumn("record_type", F.when(F.col("original").isNull(), "response").otherwise("revisit"))
         .withColumn("payload", F.col("payload").cast("string"))

@@ -28,6 +28,15 @@ def test_archives_come_back_with_each_payload_once(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_page_with_two_payloads_keeps_the_one_found_nowhere_else(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "only here"), (2, "u", "same")], "page_id long, url string, html string")
+    first, second = str(tmp_path / "a"), str(tmp_path / "b")
+    archive_pages(pages, first, "2024-01-01T00:00:00Z")
+    resolve_revisits(spark, first, second)
+    found = sorted((r.page_id, r.record_type, bytes(r.payload).decode()) for r in read_archive(spark, second).collect())
+    assert found == [(1, "response", "only here"), (1, "revisit", ""), (2, "response", "same")]
+
+
 def test_calls_and_results_are_linked_ordered_and_checked(spark):
     # invented chat turns
     rows = [
