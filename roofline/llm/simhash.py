@@ -110,25 +110,40 @@ def near_duplicates(
     rows are returned as often as they occur; a missing id gets component NULL unless
     another document is linked to it. Extra columns are left out.
     """
+    return grouped(docs, shingle, max_bits, doc_id, text).select("doc_id", "fingerprint", F.col("component.doc_id").alias("component_id"))
+
+
+def grouped(docs: DataFrame, shingle: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, text_hash, fingerprint, component) per document; component is its group's smallest (doc_id, fingerprint).
+
+    Different texts under one doc_id have their own fingerprints and so their own groups.
+    """
     marked = materialize(
-        docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("fingerprint")), "simhash"
+        docs.select(
+            F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), fingerprints(F.col(text), shingle).alias("fingerprint")
+        ),
+        "simhash",
     )
-    prints = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
+    least = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    own = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "fingerprint"))
+    prints = materialize(least.select("fingerprint", own.alias("id")), "fingerprints")
     joined = components(near_fingerprints(prints.where("id IS NOT NULL"), max_bits))
     classes = prints.join(joined, prints["id"] == joined["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+        "fingerprint", F.coalesce("component", "id").alias("component")
     )
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document per group of near duplicates: the one with the smallest doc_id.
 
-    All columns are kept as they are, whatever their names. Rows repeated under one
-    doc_id are reduced to one. Rows without a doc_id cannot be matched to their group
+    All columns are kept as they are, whatever their names. Rows that repeat both doc_id
+    and text are reduced to one; different texts under one doc_id are documents of their
+    own. Rows without a doc_id cannot be matched to their group
     and stay.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = grouped(docs, shingle, max_bits).where("doc_id = component.doc_id AND fingerprint = component.fingerprint")
+    kept = first.groupBy("doc_id", "fingerprint").agg(F.min("text_hash").alias("kept_hash")).withColumnRenamed("doc_id", "kept_id")
+    same = (docs["doc_id"] == kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    named = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

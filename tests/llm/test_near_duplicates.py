@@ -52,3 +52,9 @@ def test_groups_with_odd_rows(spark):
     kept = one_per_group(docs.unionByName(docs.where("doc_id = 9")))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values())) and kept.columns == docs.columns
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    texts = [(7, words(1, 80)), (7, words(2, 80)), (8, words(1, 80)), (9, words(2, 80)), (7, words(2, 80))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(map(tuple, one_per_group(docs).collect())) == sorted(texts[:2])
