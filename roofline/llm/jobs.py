@@ -15,6 +15,7 @@ from roofline.llm.decontaminate import contamination
 from roofline.llm.language import fit, identify
 from roofline.llm.licenses import licences
 from roofline.llm.lines import without_repeats
+from roofline.llm.neighbours import nearest, searchable
 from roofline.llm.pieces import encoded
 from roofline.llm.quality import judged
 from roofline.llm.simhash import near_duplicates
@@ -120,3 +121,8 @@ def archived_pages(spark: SparkSession, folder: str, captured: str = "2024-01-01
     resolve_revisits(spark, captures, resolved)
     records = read_archive(spark, resolved, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows, by inner product, of every twentieth vector among all others."""
+    return nearest(searchable(stored(spark, folder, "embeddings")), 20, F.col("vec_id") % 20 == 0)
