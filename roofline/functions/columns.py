@@ -36,12 +36,13 @@ def starts_with(col: Column, prefix: Column) -> Column:
     return F.substring(col, 1, F.length(prefix)) == prefix
 
 
-
 def whole_json(text: Column) -> Column:
     """A text as JSON value, NULL unless all of it is one.
 
-    Spark's parser ignores what follows the first value; inside brackets it does not.
+    Spark's parser ignores what follows the first value. Text behind a value could pass
+    inside brackets by closing them, and inside braces by closing those, but not in both.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    one = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
+    return F.when(one, F.try_variant_get(listed, "$[0]", "variant"))

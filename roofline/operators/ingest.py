@@ -10,21 +10,19 @@ Scale notes
 * Per-run deduplication uses ``groupBy(...).agg(max_by)``, which combines map-side,
   so replayed copies collapse before the shuffle.
 * Crawl outcomes reduce to one row per region holding its clean crawl days, built
-  from the markers alone; it is broadcast only after its row count is measured.
+  from the markers alone; Spark broadcasts it while it is small.
 * Snapshot medians are exact without holding a group's rows in memory: values are
   first counted per (group, value), then walked in order with running sums.
 """
 
 from __future__ import annotations
 
-import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roofline.functions.columns import date_from_run_id
-from roofline.session import checked_broadcast
 
 
 @dataclass(frozen=True)
@@ -136,7 +134,7 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
 
     ``status`` is 0 when a crawl of the listing's region finished cleanly on a day
     after the house was last seen, else 1. Only the latest such day per region
-    matters, so that table has one row per district and is broadcast.
+    matters, so that table has one row per district.
     """
     extra = ["update_time"] if "update_time" in valid.columns else []
     latest = (
@@ -152,7 +150,7 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
         latest = latest.withColumn(
             "last_update_date", F.coalesce("update_time", "last_seen_date")
         ).drop("update_time")
-    last_ok = _lookups(ok_dates)["span"].select("region", F.col("hi").alias("_last_ok"))
+    last_ok = ok_dates.groupBy("region").agg(F.max("run_date").alias("_last_ok"))
     out = latest.join(last_ok, "region", "left").withColumn(
         "status",
         F.when(F.col("_last_ok") > F.col("last_seen_date"), F.lit(0)).otherwise(F.lit(1)),
@@ -167,31 +165,26 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
     return out.select(cols)
 
 
-_measured: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+def relisted(rows: DataFrame, ok_dates: DataFrame) -> DataFrame:
+    """``rows`` with ``relisted``: whether a clean crawl of prev_region ran strictly between prev_date and record_date.
 
-
-def _lookups(ok_dates: DataFrame) -> dict:
-    """Measured lookups from one marker table, built and checked once.
-
-    ``span``: per region its first and last clean crawl day. ``next_ok``: for every
-    day of a region's span, the first clean crawl day strictly after it. Both come
+    The two lookups, a region's first clean day and for each day the next clean one, come
     from the markers alone and grow with the calendar, not with the observations.
     """
-    hit = _measured.get(ok_dates)
-    if hit is None:
-        span = ok_dates.groupBy("region").agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
-        cal = span.select("region", F.explode(F.sequence("lo", "hi")).alias("day"))
-        marks = ok_dates.select("region", F.col("run_date").alias("day"), F.lit(True).alias("_ok"))
-        after = Window.partitionBy("region").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-        nxt = cal.join(marks, ["region", "day"], "left").select(
-            "region", "day", F.min(F.when(F.col("_ok"), F.col("day"))).over(after).alias("next_ok")
-        )
-        hit = {
-            "span": checked_broadcast(span, "region_ok_span"),
-            "next_ok": checked_broadcast(nxt, "region_next_ok"),
-        }
-        _measured[ok_dates] = hit
-    return hit
+    span = ok_dates.groupBy("region").agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi"))
+    calendar = span.select("region", F.explode(F.sequence("lo", "hi")).alias("day"))
+    clean = ok_dates.select("region", F.col("run_date").alias("day"), F.lit(True).alias("_ok"))
+    after = Window.partitionBy("region").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    following = calendar.join(clean, ["region", "day"], "left").select(
+        F.col("region").alias("prev_region"),
+        F.col("day").alias("prev_date"),
+        F.min(F.when(F.col("_ok"), F.col("day"))).over(after).alias("_next"),
+    )
+    joined = rows.join(span.select(F.col("region").alias("prev_region"), "lo"), "prev_region", "left").join(
+        following, ["prev_region", "prev_date"], "left"
+    )
+    first_clean = F.when(F.col("prev_date") < F.col("lo"), F.col("lo")).otherwise(F.col("_next"))
+    return joined.withColumn("relisted", F.coalesce(first_clean < F.col("record_date"), F.lit(False))).drop("lo", "_next")
 
 
 def sightings_with_previous(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
@@ -208,19 +201,12 @@ def sightings_with_previous(sights: DataFrame, ok_dates: DataFrame, kind: Kind)
         F.lag("region").over(w).alias("prev_region"),
         F.lag(kind.price).over(w).alias("prev_price"),
     )
-    look = _lookups(ok_dates)
-    span = look["span"].select(F.col("region").alias("prev_region"), "lo")
-    nxt = look["next_ok"].select(F.col("region").alias("prev_region"), F.col("day").alias("prev_date"), "next_ok")
-    joined = prev.join(span, "prev_region", "left").join(nxt, ["prev_region", "prev_date"], "left")
-    # the first clean crawl strictly after the previous sighting
-    next_ok = F.when(F.col("prev_date") < F.col("lo"), F.col("lo")).otherwise(F.col("next_ok"))
-    between = F.coalesce(next_ok < F.col("record_date"), F.lit(False))
     reason = (
         F.when(F.col("prev_date").isNull(), F.lit("new"))
-        .when(between, F.lit("relisted"))
+        .when(F.col("relisted"), F.lit("relisted"))
         .when(F.col(kind.price) != F.col("prev_price"), F.lit("changed"))
     )
-    return joined.withColumn("reason", reason).drop("lo", "next_ok")
+    return relisted(prev, ok_dates).withColumn("reason", reason).drop("relisted")
 
 
 def history(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roofline.operators import ingest as ing
-from roofline.session import checked_broadcast
 
 
 def upsert_listings(old: DataFrame | None, run_rows: DataFrame, run_date: Column, kind: ing.Kind) -> DataFrame:
@@ -93,9 +92,7 @@ def settle_lifecycle(listings: DataFrame, seen: DataFrame, outcomes: DataFrame,
     houses of a failed or unsignalled region keep their status (or, with
     ``revive_on_failure``, are all reactivated). Other regions are untouched.
     """
-    o = checked_broadcast(
-        outcomes.select(F.coalesce("region", F.lit("")).alias("region"), F.col("ok").alias("_ok")), "run_outcomes"
-    )
+    o = outcomes.select(F.coalesce("region", F.lit("")).alias("region"), F.col("ok").alias("_ok"))
     s = seen.select("house_id", F.lit(True).alias("_seen")).distinct()
     j = listings.join(o, "region", "left").join(s, "house_id", "left")
     failed_value = F.lit(1) if revive_on_failure else F.col("status")

@@ -12,7 +12,7 @@ from roofline.functions.columns import date_from_run_id
 from roofline.operators import extract as ex
 from roofline.operators import ingest as ing
 from roofline.schemas import RENT_OBSERVATIONS, SALE_OBSERVATIONS
-from roofline.session import checked_broadcast, materialize
+from roofline.session import materialize
 from roofline.sources.tables import Tables
 
 
@@ -72,9 +72,7 @@ class Pages:
         schema = SALE_OBSERVATIONS if kind is ing.SALE else RENT_OBSERVATIONS
         # Rank the page runs of each date; the run table is tiny (one row per crawl shard).
         runs = rows.select("run_id").distinct().withColumn("_d", date_from_run_id(F.col("run_id")))
-        runs = checked_broadcast(
-            runs.withColumn("_r", F.dense_rank().over(Window.partitionBy("_d").orderBy("run_id"))), "page_runs"
-        )
+        runs = runs.withColumn("_r", F.dense_rank().over(Window.partitionBy("_d").orderBy("run_id")))
         meta = self.pages.select("page_id", "page_num", "observed_at")
         obs = (
             rows.join(runs, "run_id")

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,24 +60,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-# Largest lookup table broadcast without question; beyond it a regular join is used.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def checked_broadcast(df: DataFrame, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a small lookup table only after measuring it.
-
-    The lookups passed here are derived from small inputs (crawl markers, page-run
-    lists), so counting them is one small job; above ``max_rows`` the table is
-    returned unhinted and the join falls back to a shuffle join instead of shipping
-    an unexpectedly large side. ``name`` labels the measurement in the job list.
-    """
-    spark = df.sparkSession
-    spark.sparkContext.setJobDescription(f"measure lookup {name}")
-    try:
-        n = df.count()
-    finally:
-        spark.sparkContext.setJobDescription(None)
-    return F.broadcast(df) if n <= max_rows else df

@@ -1,330 +1,218 @@
-"""Crawl ingest as a Structured Streaming job.
-
-Observations and completion markers are read as file streams and unioned into
-one stream, so every micro-batch sees markers and observations in arrival order.
-``foreachBatch`` then, per micro-batch ``N``:
-
-1. stores the batch's markers and valid observations (quarantining the rest);
-2. folds each touched house's observations, in seq order, over its prior state
-   (last price, day and region): a row emits a change when the house is new, was
-   delisted in between (a clean crawl of its region ran strictly between the two
-   days) or its price differs; rows older than the state change nothing;
-3. stores per-house partial aggregates for the listing table and per-run partial
-   sightings, from which the change-only history is derived when read;
-4. recomputes the snapshots of the crawl days the batch touched from the stored
-   observations of those days (exact medians stay exact);
-5. writes a commit marker, then the settled statuses of the regions whose
-   completion markers arrived in the batch.
-
-Every output goes to an ``epoch=N`` folder written in overwrite mode, so a batch
-replayed after a restart rewrites the same files, and readers only use committed
-epochs. The stream's checkpoint tracks source progress; state lives in the
-stored tables, so a restart resumes without loss or duplicates.
+"""Crawl ingest as a stream on Spark's keyed state.
+
+Two streaming queries follow the arriving observations:
+
+* ``observations`` stores every row by crawl day, with the reason if it is invalid;
+* ``houses`` keeps each house's last price, day and region in keyed state and stores only
+  rows at which something may have happened, together with what was known before.
+
+Whether a house was back on the market depends on completion markers, which may come late.
+They never enter the state: a stored row knows the days between which a clean crawl must
+have run, and is judged by all markers when it is read. So results don't depend on how the
+input is cut into batches. Both tables are written by Spark's file sink, whose log and the
+queries' checkpoints make a restart neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from roofline.functions.shipping import ship_by_value
 from roofline.operators import ingest as ing
-from roofline.schemas import CRAWL_MARKERS, RENT_OBSERVATIONS, SALE_OBSERVATIONS
-from roofline.session import checked_broadcast, checkpoint_dir
-
-def fold_changes(rows: DataFrame, ok_days: DataFrame) -> DataFrame:
-    """Fold each house's rows, in seq order, over its prior state — as window expressions.
-
-    ``rows``: house_id, seq, record_date, price, unit_price, region and ``_state`` (true
-    for the single prior-state row of a house, given the lowest seq). ``ok_days``: one
-    row per region with the array of its clean crawl days.
-
-    A row is accepted when its day is not older than every earlier row's day (the
-    state only moves forward); the state before a row is the last accepted row
-    before it. A row emits a change when it is accepted and the state is empty, was
-    cleared (a clean crawl of the state's region ran strictly between the two days)
-    or has another price. Returns the emitted rows (``_row`` = change) and each
-    house's new state (``_row`` = state).
+from roofline.schemas import INPUTS
+from roofline.session import checkpoint_dir
+
+ship_by_value(__name__)
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BEFORE = "prev_date date, prev_region string, prev_price double, first_seen_date date, moved boolean, latest boolean"
+
+
+def arriving(spark: SparkSession, folder: str, name: str, files_at_once: int | None = None) -> DataFrame:
+    """An input table whose files arrive in ``folder`` over time, named after the table."""
+    reader = spark.readStream.schema(INPUTS[name]).option("pathGlobFilter", "*.parquet")
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
+
+
+def arrived(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of an input table that have arrived so far."""
+    return spark.read.schema(INPUTS[name]).parquet(os.path.join(folder, f"{name}*.parquet"))
+
+
+class LastSighting(StatefulProcessor):
+    """Per house: the last row taken and the first day seen.
+
+    Rows come in the order of seq; one that comes again is skipped, and one of an earlier day
+    than the last changes nothing but the first day. A house has a few rows per crawl day,
+    so its rows of one batch fit in memory.
     """
-    rows = rows.dropDuplicates(["house_id", "seq"])
-    before = Window.partitionBy("house_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.max("record_date").over(before)
-    rows = rows.withColumn(
-        "_acc", F.col("_state") | prev_max.isNull() | (F.col("record_date") >= prev_max)
-    )
-
-    def last_accepted(c: str):
-        return F.last(F.when(F.col("_acc"), F.col(c)), ignorenulls=True).over(before)
-
-    rows = rows.select(
-        "*", last_accepted("price").alias("_sp"), last_accepted("record_date").alias("_sd"),
-        last_accepted("region").alias("_sr"),
-    )
-    rows = rows.join(checked_broadcast(ok_days.withColumnRenamed("region", "_sr"), "stream_ok_days"), "_sr", "left")
-    cleared = F.coalesce(
-        F.exists(F.col("days"), lambda d: (d > F.col("_sd")) & (d < F.col("record_date"))), F.lit(False)
-    )
-    fresh = F.col("_sd").isNull() | cleared
-    emit = ~F.col("_state") & F.col("_acc") & (fresh | (F.col("price") != F.col("_sp")))
-    changes = rows.where(emit).select(
-        "seq", "house_id", "record_date", F.when(~fresh, F.col("_sp")).alias("old_price"),
-        F.col("price").alias("new_price"), "unit_price", F.lit("change").alias("_row"), "region",
-    )
-    state = rows.where(F.col("_acc")).groupBy("house_id").agg(
-        F.max_by(F.struct("record_date", "price", "region"), "seq").alias("s")
-    ).select(
-        F.lit(None).cast("long").alias("seq"), "house_id", "s.record_date", F.lit(None).cast("double").alias("old_price"),
-        F.col("s.price").alias("new_price"), F.lit(None).cast("double").alias("unit_price"),
-        F.lit("state").alias("_row"), "s.region",
-    )
-    return changes.unionByName(state)
-
-
-# Tables a micro-batch writes, one folder per epoch.
-STREAM_TABLES = (
-    "markers", "observations", "quarantine", "partials", "sightings", "folded", "state", "snapshots", "settled",
-)
-
-
-class IngestStream:
-    """Streaming ingest of one crawl kind into tables under ``out_dir``."""
-
-    def __init__(self, spark: SparkSession, kind: ing.Kind, out_dir: str):
-        self.spark = spark
-        self.kind = kind
-        self.out = out_dir
-
-    # ---- storage helpers ------------------------------------------------------
-    def _path(self, table: str, epoch: int | None = None) -> str:
-        p = os.path.join(self.out, table)
-        return p if epoch is None else os.path.join(p, f"epoch={epoch}")
-
-    def _fs(self, path: str):
+
+    def __init__(self, values: tuple[str, ...]):
+        self.values = values  # columns whose change is worth a row; the first is the price
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("last", "seq long, day date, region string, values array<double>, first date")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        table = pd.concat(rows).drop_duplicates("seq").sort_values("seq", ignore_index=True)
+        seq, day, region, values, first = self.state.get() if self.state.exists() else (None,) * 5
+        before = []
+        newest = None
+        taken = zip(table["seq"], table["record_date"], table["region"], table[list(self.values)].values.tolist(), strict=True)
+        for k, (now, today, place, found) in enumerate(taken):
+            if seq is not None and now <= seq:
+                continue
+            seq, first = now, min(first or today, today)
+            newest = k if newest is None or today >= table["record_date"][newest] else newest
+            if day is not None and today < day:
+                continue
+            if day is None or found != list(values) or today - day > datetime.timedelta(1):
+                before.append((k, day, region, values[0] if day else None, True))
+            day, region, values = today, place, found
+        if newest is None:
+            return
+        self.state.update((seq, day, region, values, first))
+        if not before or before[-1][0] != newest:
+            before.append((newest, None, None, None, False))
+        places, *known = zip(*before, strict=True)
+        out = table.iloc[list(places)].copy()
+        out["prev_date"], out["prev_region"], out["prev_price"], out["moved"] = (pd.Series(x, out.index, object) for x in known)
+        out["first_seen_date"], out["latest"] = first, [k == newest for k in places]
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+class CrawlStream:
+    """The tables that one kind of crawl (sale or rent) keeps under ``out``, from files arriving in ``source``."""
+
+    def __init__(self, spark: SparkSession, kind: ing.Kind, source: str, out: str):
+        self.spark, self.kind, self.source, self.out = spark, kind, source, out
+        self.table = f"{kind.name}_observations"
+        self.schema = INPUTS[self.table]
+        self.stored = {
+            "observations": T.StructType([*self.schema.fields, T.StructField("reason", T.StringType())]),
+            "houses": T.StructType([*self.schema.fields, *T.StructType.fromDDL(BEFORE).fields]),
+        }
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.out, name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.stored[name]).parquet(self.path(name))
+
+    def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def committed(self, before: int | None = None) -> list[int]:
-        fs, p = self._fs(self._path("_commits"))
-        if not fs.exists(p):
-            return []
-        ids = sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
-        return [i for i in ids if before is None or i < before]
-
-    def _commit(self, epoch: int) -> None:
-        fs, p = self._fs(os.path.join(self._path("_commits"), str(epoch)))
-        fs.create(p, True).close()
-
-    def _ids(self, marker_dir: str, before: int | None) -> list[int]:
-        fs, p = self._fs(self._path(marker_dir))
-        if not fs.exists(p):
-            return []
-        ids = sorted(int(st.getPath().getName()) for st in fs.listStatus(p))
-        return [i for i in ids if before is None or i < before]
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
-
-    def read(self, table: str, before: int | None = None, base_before: int | None = None) -> DataFrame | None:
-        """A table's rows from committed epochs before ``before``: the newest compacted
-        base they cover (with its ``epoch`` column) plus the later epoch folders."""
-        limit = before if base_before is None else (base_before if before is None else min(before, base_before))
-        bases = self._ids("_compactions", limit)
-        base_n = bases[-1] if bases else None
-        parts = []
-        if base_n is not None:
-            bp = os.path.join(self._path(f"{table}_base"), f"upto={base_n}")
-            if self._exists(bp):
-                parts.append(self.spark.read.parquet(bp))
-        paths = [
-            self._path(table, i) for i in self.committed(before) if base_n is None or i > base_n
-        ]
-        paths = [q for q in paths if self._exists(q)]
-        if paths:
-            parts.append(self.spark.read.option("basePath", self._path(table)).parquet(*paths))
-        if not parts:
-            return None
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra, allowMissingColumns=True)
-        return out
-
-    def compact(self, upto: int | None = None) -> int | None:
-        """Rewrite every committed epoch up to ``upto`` (default: the latest) of each stream
-        table into one base folder, so later reads open one folder instead of one per
-        micro-batch. Epoch folders are kept; readers simply stop listing them."""
-        ids = self.committed()
-        if not ids:
-            return None
-        n = ids[-1] if upto is None else upto
-        for table in STREAM_TABLES:
-            df = self.read(table, before=n + 1, base_before=n)
-            if df is not None:
-                df.write.mode("overwrite").parquet(os.path.join(self._path(f"{table}_base"), f"upto={n}"))
-        fs, p = self._fs(os.path.join(self._path("_compactions"), str(n)))
-        fs.create(p, True).close()
-        return n
-
-    # ---- one micro-batch -----------------------------------------------------------
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        kind = self.kind
-        schema = SALE_OBSERVATIONS if kind is ing.SALE else RENT_OBSERVATIONS
-        markers = batch.where(F.col("_src") == "marker").select([f.name for f in CRAWL_MARKERS.fields])
-        markers = markers.where(F.col("kind") == kind.name)
-        obs = batch.where(F.col("_src") == "obs").select([f.name for f in schema.fields])
-        markers.write.mode("overwrite").parquet(self._path("markers", epoch))
-        valid, quarantine = ing.normalize_observations(obs, kind)
-        valid.write.mode("overwrite").parquet(self._path("observations", epoch))
-        quarantine.write.mode("overwrite").parquet(self._path("quarantine", epoch))
-        valid = self.spark.read.parquet(self._path("observations", epoch))
-
-        # per-house partial aggregates for the listing table
-        extra = ["update_time"] if "update_time" in valid.columns else []
-        valid.groupBy("house_id").agg(
-            F.max_by(F.struct(*kind.attr_cols, *extra), F.struct("record_date", "seq")).alias("attrs"),
-            F.max(F.struct("record_date", "seq")).alias("latest"),
-            F.min("record_date").alias("first_seen_date"),
-            F.max("record_date").alias("last_seen_date"),
-        ).write.mode("overwrite").parquet(self._path("partials", epoch))
-
-        # each house's latest row per run so far (a partial sighting, completed at read time)
-        ing.sightings(valid).write.mode("overwrite").parquet(self._path("sightings", epoch))
-
-        # clean crawl days per region, from all markers stored so far (this batch included)
-        all_markers = self.read("markers", epoch)
-        this = self.spark.read.parquet(self._path("markers", epoch))
-        all_markers = this if all_markers is None else all_markers.drop("epoch").unionByName(this)
-        ok = ing.ok_run_dates(ing.run_outcomes(all_markers, kind))
-        ok_days = ok.groupBy("region").agg(F.collect_set("run_date").alias("days"))
-
-        # fold each touched house over its prior state
-        prior = self.read("state", epoch)
-        rows = valid.select(
-            "house_id", "seq", "record_date", F.col(kind.price).alias("price"),
-            F.col(kind.history_cols[-1]).alias("unit_price"), "region", F.lit(False).alias("_state"),
-        )
-        if prior is not None:
-            last = prior.groupBy("house_id").agg(F.max_by(F.struct("price", "record_date", "region"), "epoch").alias("s"))
-            last = last.join(rows.select("house_id").distinct(), "house_id", "left_semi").select(
-                "house_id", F.lit(-(2**63)).cast("long").alias("seq"), "s.record_date", "s.price",
-                F.lit(None).cast("double").alias("unit_price"), "s.region", F.lit(True).alias("_state"),
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def follow(self, rows: DataFrame, name: str) -> None:
+        """Append what has arrived since the last call to a table, by crawl day."""
+        rows.writeStream.partitionBy("record_date").option("checkpointLocation", self.path(f"_progress/{name}")).trigger(
+            availableNow=True
+        ).start(self.path(name), format="parquet").awaitTermination()
+
+    def store_observations(self, files_at_once: int | None = None) -> CrawlStream:
+        """Store new observations, valid ones with their defaults and others with the reason."""
+        valid, invalid = ing.normalize_observations(arriving(self.spark, self.source, self.table, files_at_once), self.kind)
+        self.follow(valid.withColumn("reason", F.lit(None).cast("string")).unionByName(invalid), "observations")
+        return self
+
+    def follow_houses(self, files_at_once: int | None = None) -> CrawlStream:
+        """Bring the houses' state up to date with new observations."""
+        valid, _ = ing.normalize_observations(arriving(self.spark, self.source, self.table, files_at_once), self.kind)
+        key = "spark.sql.streaming.stateStore.providerClass"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, STATE_STORE)
+        try:
+            changed = valid.groupBy("house_id").transformWithStateInPandas(
+                LastSighting(self.kind.history_cols), self.stored["houses"], "append", "none"
             )
-            rows = rows.unionByName(last)
-        folded = fold_changes(rows, ok_days)
-        folded.write.mode("overwrite").parquet(self._path("folded", epoch))
-        folded = self.spark.read.parquet(self._path("folded", epoch))
-        folded.where(F.col("_row") == "state").select("house_id", F.col("new_price").alias("price"), "record_date", "region") \
-            .write.mode("overwrite").parquet(self._path("state", epoch))
-
-        # snapshots of the touched crawl days, from every stored observation of those days
-        stored = self.read("observations", epoch)
-        day_rows = valid if stored is None else stored.drop("epoch").unionByName(valid)
-        day_rows = day_rows.join(valid.select("record_date").distinct(), "record_date", "left_semi")
-        snap = ing.sale_snapshots(day_rows) if kind is ing.SALE else ing.rent_snapshots(day_rows)
-        snap.write.mode("overwrite").parquet(self._path("snapshots", epoch))
-        self._commit(epoch)
-
-        # settle: statuses are written for regions with completion markers once this batch's
-        # observations are committed, and again if more of their observations arrive later
-        region = F.coalesce("region", F.lit("")).alias("region")
-        late = valid.select(region).join(all_markers.select(region), "region", "left_semi")
-        regions = this.select(region).unionByName(late).distinct()
-        self.listings().join(regions, "region", "left_semi").select("house_id", "region", "status") \
-            .write.mode("overwrite").parquet(self._path("settled", epoch))
-
-    # ---- running the stream -----------------------------------------------------------
-    def run(self, obs_dir: str, markers_dir: str, checkpoint: str, obs_glob: str = "*",
-            markers_glob: str = "*", max_files_per_trigger: int | None = None):
-        """Consume every file that has arrived in the two folders (``availableNow``)."""
-        schema = SALE_OBSERVATIONS if self.kind is ing.SALE else RENT_OBSERVATIONS
-
-        def source(path: str, glob: str, sch: T.StructType) -> DataFrame:
-            r = self.spark.readStream.schema(sch).option("pathGlobFilter", glob)
-            if max_files_per_trigger:
-                r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-            return r.parquet(path)
-
-        obs = source(obs_dir, obs_glob, schema).withColumn("_src", F.lit("obs"))
-        markers = source(markers_dir, markers_glob, CRAWL_MARKERS).withColumn("_src", F.lit("marker"))
-        both = obs.unionByName(markers, allowMissingColumns=True)
-        q = (
-            both.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-        return q
-
-    # ---- current tables -------------------------------------------------------------
-    def listings(self) -> DataFrame:
-        kind = self.kind
-        parts = self.read("partials")
-        agg = parts.groupBy("house_id").agg(
-            F.max_by("attrs", "latest").alias("a"),
-            F.min("first_seen_date").alias("first_seen_date"),
-            F.max("last_seen_date").alias("last_seen_date"),
-        )
-        flat = agg.select("house_id", "a.*", "first_seen_date", "last_seen_date")
-        ok = ing.ok_run_dates(ing.run_outcomes(self.read("markers").drop("epoch"), kind))
-        last_ok = ok.groupBy("region").agg(F.max("run_date").alias("_last_ok"))
-        out = flat.join(checked_broadcast(last_ok, "stream_last_ok"), "region", "left").withColumn(
-            "status", F.when(F.col("_last_ok") > F.col("last_seen_date"), 0).otherwise(1)
-        )
-        cols = ["house_id", *kind.attr_cols, "first_seen_date", "last_seen_date"]
-        if "update_time" in flat.columns:
-            out = out.withColumn("last_update_date", F.coalesce("update_time", "last_seen_date"))
-            cols.append("last_update_date")
-        cols.append("status")
-        if kind is ing.RENT:
-            out = out.withColumn("detail_scraped", F.lit(False))
-            cols.append("detail_scraped")
-        return out.select(cols)
+            self.follow(changed, "houses")
+        finally:
+            self.spark.conf.set(key, before)
+        return self
+
+    def clean_days(self) -> DataFrame:
+        """Regions and days whose crawl finished cleanly, by the latest marker that has arrived."""
+        return ing.ok_run_dates(ing.run_outcomes(arrived(self.spark, self.source, "crawl_markers"), self.kind))
+
+    def moves(self) -> DataFrame:
+        """Rows at which a house was new, back on the market or had another price, with old_price (NULL unless repriced)."""
+        rows = ing.relisted(self.read("houses").where("moved"), self.clean_days())
+        fresh = F.col("prev_date").isNull() | F.col("relisted")
+        priced = rows.withColumn("old_price", F.when(~fresh, F.col("prev_price")))
+        return priced.withColumn("emitted", fresh | (F.col(self.kind.price) != F.col("prev_price")))
 
     def changes(self) -> DataFrame:
-        """Every emitted price change (one per arriving row that changed the price)."""
-        return self.read("folded").where(F.col("_row") == "change").select(
-            "seq", "house_id", "record_date", "old_price", "new_price"
-        ).dropDuplicates(["seq"])
+        """Every price change, in the order of arrival: (seq, house_id, record_date, old_price, new_price)."""
+        return self.moves().where("emitted").select("seq", "house_id", "record_date", "old_price", F.col(self.kind.price).alias("new_price"))
 
     def history(self) -> DataFrame:
-        """Change-only history from the stored sightings and every stored marker.
-
-        It is derived when read, so it does not depend on whether a run's markers
-        arrived in an earlier or later micro-batch than the next day's observations.
+        """Change-only history: one row per house and day with a change, holding the day's last values."""
+        last = F.max_by(F.struct(*self.kind.history_cols), "seq").alias("last")
+        days = self.moves().groupBy("house_id", "record_date").agg(last, F.bool_or("emitted").alias("emitted"))
+        return days.where("emitted").select("house_id", "record_date", "last.*")
+
+    def settle(self, final: bool = False) -> CrawlStream:
+        """Write snapshots and statuses of the crawl runs that have ended.
+
+        Rows arrive run by run, so a run has ended once a later one has begun; ``final`` says
+        that nothing more will come. Only then do its markers delist houses, so no status
+        is written before the run's observations are. Each day's snapshots replace its own
+        folder: a repeated call changes nothing. The last settled day is done again, in case
+        it was called final too early.
         """
-        parts = self.read("sightings").drop("epoch")
-        rest = [c for c in parts.columns if c not in ("run_id", "house_id")]
-        sights = parts.groupBy("run_id", "house_id").agg(F.max_by(F.struct(*rest), "seq").alias("s")).select(
-            "run_id", "house_id", "s.*"
-        )
-        ok = ing.ok_run_dates(ing.run_outcomes(self.read("markers").drop("epoch"), self.kind))
-        return ing.history(sights, ok, self.kind)
+        stored = self.read("observations").where("reason IS NULL")
+        days = sorted(r[0] for r in stored.select("record_date").distinct().collect())  # bounded by the calendar
+        ended = days if final else days[:-1]
+        if not ended:
+            return self
+        done = [r[0] for r in self.snapshots().select("record_date").distinct().collect()] if self.exists("snapshots") else []
+        new = [d for d in ended if not done or d >= max(done) or d not in done]
+        rows = stored.where(F.col("record_date").isin(new)).drop("reason")
+        snapshots = ing.sale_snapshots(rows) if self.kind is ing.SALE else ing.rent_snapshots(rows)
+        snapshots.write.partitionBy("record_date").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path("snapshots"))
+        until = datetime.date.max if final else ended[-1]
+        if self.exists("houses"):
+            statuses = self.listings(until).select("house_id", "region", "status")
+            statuses.write.mode("overwrite").parquet(self.path(f"statuses/settled={ended[-1]}"))
+        return self
 
     def snapshots(self) -> DataFrame:
-        """Latest recomputation of each (day, region) snapshot."""
-        s = self.read("snapshots")
-        keys = ["record_date", "region"]
-        rest = [c for c in s.columns if c not in keys + ["epoch"]]
-        return s.groupBy(*keys).agg(F.max_by(F.struct(*rest), "epoch").alias("s")).select(*keys, "s.*")
+        found = self.spark.read.parquet(self.path("snapshots"))
+        return found.select("record_date", *[c for c in found.columns if c != "record_date"])
 
+    def listings(self, until: datetime.date = datetime.date.max) -> DataFrame:
+        """The current table of houses, delisted by clean crawls up to the day ``until``."""
+        kind = self.kind
+        dated = [F.coalesce("update_time", "record_date").alias("last_update_date")] if kind is ing.SALE else []
+        newest = self.read("houses").where("latest").groupBy("house_id").agg(
+            F.max_by(F.struct(*kind.attr_cols, *dated), F.struct("record_date", "seq")).alias("last"),
+            F.min("first_seen_date").alias("first_seen_date"),
+            F.max("record_date").alias("last_seen_date"),
+        )
+        clean = self.clean_days().where(F.col("run_date") <= F.lit(until)).groupBy("region").agg(F.max("run_date").alias("clean"))
+        out = newest.select("house_id", "last.*", "first_seen_date", "last_seen_date").join(clean, "region", "left")
+        out = out.withColumn("status", F.when(F.col("clean") > F.col("last_seen_date"), 0).otherwise(1))
+        names = ["house_id", *kind.attr_cols, "first_seen_date", "last_seen_date", *["last_update_date" for _ in dated], "status"]
+        if kind is ing.RENT:
+            return out.select(*names, F.lit(False).alias("detail_scraped"))
+        return out.select(names)
 
-def run_stream(spark: SparkSession, base_dir: str, kind: ing.Kind, out_dir: str | None = None,
-               max_files_per_trigger: int | None = None) -> IngestStream:
-    """Run the streaming ingest over a data folder's observation and marker tables.
 
-    Tables and the stream checkpoint go under ``out_dir``, by default a new folder in
-    the session's shared checkpoint folder.
-    """
-    root = out_dir or os.path.join(checkpoint_dir(spark), f"stream-{kind.name}-{uuid.uuid4().hex}")
-    s = IngestStream(spark, kind, os.path.join(root, "tables"))
-    name = "sale_observations" if kind is ing.SALE else "rent_observations"
-    s.run(
-        base_dir, base_dir, os.path.join(root, "checkpoint"), obs_glob=f"{name}*.parquet",
-        markers_glob="crawl_markers*.parquet", max_files_per_trigger=max_files_per_trigger,
-    )
-    return s
+def new_stream(spark: SparkSession, kind: ing.Kind, folder: str) -> CrawlStream:
+    """A stream over a data folder whose tables go to a new folder in the shared checkpoint folder."""
+    return CrawlStream(spark, kind, folder, os.path.join(checkpoint_dir(spark), f"stream-{kind.name}-{uuid.uuid4().hex}"))

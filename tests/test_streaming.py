@@ -1,5 +1,6 @@
-"""Streaming ingest: micro-batches, restarts and replays give the batch results."""
+"""Streams give the batch results however their input is cut, with late markers and after restarts."""
 
+import json
 import os
 
 import pyarrow as pa
@@ -8,115 +9,171 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roofline.operators import finder as fd
 from roofline.operators import ingest as ing
 from roofline.plans import ingest_jobs as ij
-from roofline.schemas import CRAWL_MARKERS, SALE_OBSERVATIONS
-from roofline.streaming.ingest import IngestStream
-
-
-def _split(src: str, dest_dir: str, name: str, time_col: str, cuts) -> list[str]:
-    """Write a table as arrival-ordered files cut at the given times (one micro-batch each)."""
-    t = pq.read_table(src).to_pandas().sort_values(time_col, kind="stable")
-    paths = []
-    bounds = [None, *cuts, None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        piece = t
-        if lo is not None:
-            piece = piece[piece[time_col] > lo]
-        if hi is not None:
-            piece = piece[piece[time_col] <= hi]
-        p = os.path.join(dest_dir, f"{name}-{i:03d}.parquet")
-        pq.write_table(pa.Table.from_pandas(piece, preserve_index=False, schema=pq.read_schema(src)), p)
-        paths.append(p)
-    return paths
-
-
-def _same(a, b):
+from roofline.plans import stream_jobs as sj
+from roofline.sources.tables import read_table
+from roofline.streaming.alerts import follow_alerts
+from roofline.streaming.ingest import CrawlStream
+
+PIECES = 3
+
+
+def arrive(source: str, folder: str, name: str, order: str, piece: int, late: int = 0) -> None:
+    """Add one piece of a table, cut at any row, to the arrivals; every third row comes ``late`` pieces later."""
+    table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+    table = table.take(pa.compute.sort_indices(table, [(order, "ascending")]))
+    due = [min(PIECES - 1, k * PIECES // len(table) + late * (k % 3 == 0)) for k in range(len(table))]
+    pq.write_table(table.filter(pa.array([d == piece for d in due])), os.path.join(folder, f"{name}-{piece}.parquet"))
+
+
+def same(a, b) -> bool:
+    b = b.select(a.columns)
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.fixture(scope="module")
-def split_input(tmp_path_factory, sf0001):
-    d = str(tmp_path_factory.mktemp("arrivals"))
-    src = os.path.join(sf0001, "sale_observations.parquet")
-    times = pq.read_table(src, columns=["observed_at"]).to_pandas()["observed_at"].sort_values()
-    cuts = [times.iloc[len(times) * k // 4] for k in (1, 2, 3)]
-    obs = _split(src, d, "obs", "observed_at", cuts)
-    mk = _split(os.path.join(sf0001, "crawl_markers.parquet"), d, "mk", "emitted_at", cuts)
-    return d, obs, mk
-
-
-def test_micro_batches_restart_and_replay_match_batch(spark, sf0001, split_input, tmp_path):
-    src, obs, mk = split_input
-    # First run sees only the first two arrivals of each table.
-    first = tmp_path / "first"
-    first.mkdir()
-    for p in obs[:2] + mk[:2]:
-        os.link(p, first / os.path.basename(p))
-    out = str(tmp_path / "out")
-    ckpt = str(tmp_path / "ckpt")
-    s = IngestStream(spark, ing.SALE, out)
-    s.run(str(first), str(first), ckpt, obs_glob="obs-*", markers_glob="mk-*", max_files_per_trigger=1)
-    # Compact what has been committed so far; later batches and reads build on the base.
-    assert s.compact() == max(s.committed())
-    # Restart on the full folder with the same checkpoint: only new files are read.
-    for p in obs[2:] + mk[2:]:
-        os.link(p, first / os.path.basename(p))
-    s.run(str(first), str(first), ckpt, obs_glob="obs-*", markers_glob="mk-*", max_files_per_trigger=1)
-    assert len(s.committed()) >= 4
-    assert _same(s.listings(), ij.sale_ingest(spark, sf0001))
-    assert _same(s.snapshots(), ij.sale_snapshots(spark, sf0001))
-    # History may only add rows that repeat the previous history price.
-    h = s.history()
-    batch = ij.sale_history(spark, sf0001)
-    assert batch.exceptAll(h).count() == 0
-    extra = h.exceptAll(batch).select("house_id", "record_date")
-    prev = h.withColumn("pp", F.lag("price").over(Window.partitionBy("house_id").orderBy("record_date")))
-    bad = prev.join(extra, ["house_id", "record_date"]).where(
-        F.col("pp").isNull() | (F.col("pp") != F.col("price"))
-    )
-    assert bad.count() == 0
-    # Replaying the last micro-batch rewrites the same files: tables unchanged.
-    before = sorted(s.listings().collect())
-    before_hist = sorted(s.history().collect())
-    last = max(s.committed())
-    batch_rows = spark.read.schema(SALE_OBSERVATIONS).parquet(obs[-1]).withColumn("_src", F.lit("obs"))
-    markers = spark.read.schema(CRAWL_MARKERS).parquet(mk[-1]).withColumn("_src", F.lit("marker"))
-    s.process(batch_rows.unionByName(markers, allowMissingColumns=True), last)
-    assert before == sorted(s.listings().collect())
-    assert before_hist == sorted(s.history().collect())
-
-
-def _fold_reference(rows, ok_days):
-    """Brute-force price-change fold over rows in seq order (plain Python)."""
-    state = {}
-    out = []
-    seen = set()
-    for r in sorted(rows, key=lambda r: r["seq"]):
-        if r["seq"] in seen:
+def plain_changes(spark, folder, kind):
+    """The changes by going through all rows in order of arrival."""
+    valid, _ = ing.normalize_observations(read_table(spark, folder, f"{kind.name}_observations"), kind)
+    clean = ing.ok_run_dates(ing.run_outcomes(read_table(spark, folder, "crawl_markers"), kind)).collect()
+    state, seen, found = {}, set(), []
+    for r in valid.orderBy("seq").collect():
+        day, region, price = state.get(r.house_id, (None, None, None))
+        if r.seq in seen or day and r.record_date < day:
             continue
-        seen.add(r["seq"])
-        st = state.get(r["house_id"])
-        if st and r["record_date"] < st[1]:
+        seen.add(r.seq)
+        fresh = day is None or any(c.region == region and day < c.run_date < r.record_date for c in clean)
+        if fresh or r[kind.price] != price:
+            found.append((r.seq, r.house_id, r.record_date, None if fresh else price, r[kind.price]))
+        state[r.house_id] = (r.record_date, r.region, r[kind.price])
+    return found
+
+
+@pytest.fixture(scope="module", params=[ing.SALE, ing.RENT], ids=["sale", "rent"])
+def streamed(request, spark, sf0001, tmp_path_factory):
+    """A stream restarted for each piece, the settled days after each, and the alerts of the rent stream."""
+    kind, folder, out = request.param, str(tmp_path_factory.mktemp("in")), str(tmp_path_factory.mktemp("out"))
+    settled, alerts = [], None
+    for piece in range(PIECES):
+        arrive(sf0001, folder, f"{kind.name}_observations", "seq", piece)
+        arrive(sf0001, folder, "crawl_markers", "emitted_at", piece, late=1)
+        arrive(sf0001, folder, "watchlist_changes", "changed_at", piece, late=1)
+        stream = CrawlStream(spark, kind, folder, out)
+        stream.store_observations().follow_houses().settle(final=piece == PIECES - 1)
+        newest = stream.read("observations").agg(F.max("record_date")).first()[0]
+        days = {r[0] for r in spark.read.parquet(stream.path("statuses")).select("settled").distinct().collect()}
+        settled.append((newest, max(days), stream.snapshots().agg(F.max("record_date")).first()[0]))
+        if kind is ing.RENT:
+            alerts = follow_alerts(stream)
+    return stream, settled, alerts
+
+
+def test_tables_equal_the_batch_results(spark, sf0001, streamed):
+    stream, _, _ = streamed
+    sale = stream.kind is ing.SALE
+    assert same(stream.listings(), (ij.sale_ingest if sale else ij.rent_ingest)(spark, sf0001))
+    assert same(stream.snapshots(), (ij.sale_snapshots if sale else ij.rent_snapshots)(spark, sf0001))
+    found, batch = stream.history(), (ij.sale_history if sale else ij.rent_history)(spark, sf0001)
+    assert batch.select(found.columns).exceptAll(found).count() == 0
+    # what is there beside the batch history repeats the price before it
+    price = stream.kind.price
+    before = found.withColumn("before", F.lag(price).over(Window.partitionBy("house_id").orderBy("record_date")))
+    assert before.join(batch, ["house_id", "record_date"], "left_anti").where(f"before IS NULL OR before <> {price}").count() == 0
+
+
+def test_changes_equal_a_plain_scan(spark, sf0001, streamed):
+    stream, _, _ = streamed
+    assert sorted(map(tuple, stream.changes().collect())) == sorted(plain_changes(spark, sf0001, stream.kind))
+
+
+def test_only_ended_runs_are_settled(streamed):
+    _, settled, _ = streamed
+    for newest, statuses, snapshots in settled[:-1]:
+        assert statuses == snapshots < newest
+    assert settled[-1][0] == settled[-1][1] == settled[-1][2]
+
+
+def test_a_second_run_without_new_input_changes_nothing(spark, streamed):
+    stream, _, _ = streamed
+    before = [sorted(map(str, t.collect())) for t in (stream.listings(), stream.snapshots(), stream.changes())]
+    again = CrawlStream(spark, stream.kind, stream.source, stream.out).store_observations().follow_houses().settle(final=True)
+    assert before == [sorted(map(str, t.collect())) for t in (again.listings(), again.snapshots(), again.changes())]
+
+
+def plain_watchlist(edits):
+    """Active entries and their criteria after applying edits in order."""
+    entries = {}
+    for e in sorted(edits, key=lambda e: (e.changed_at, e.change_id)):
+        name = (e.community or "").strip()
+        if e.op == "add" and name:
+            try:
+                criteria = json.loads(e.criteria_json)
+            except (TypeError, ValueError):
+                criteria = {}
+            entries[name] = [entries.get(name, [True])[0], criteria if isinstance(criteria, dict) else {}]
+        elif e.op == "update" and name in entries and e.is_active is not None:
+            entries[name][0] = e.is_active
+        elif e.op == "delete":
+            entries.pop(name, None)
+    return {name: criteria for name, (active, criteria) in entries.items() if active}
+
+
+def plain_alerts(spark, folder):
+    valid, _ = ing.normalize_observations(read_table(spark, folder, "rent_observations"), ing.RENT)
+    rows = {r.seq: r for r in valid.collect()}
+    edits, found = read_table(spark, folder, "watchlist_changes").collect(), []
+    for seq, house_id, _, old, new in plain_changes(spark, folder, ing.RENT):
+        r = rows[seq]
+        wanted = plain_watchlist([e for e in edits if e.changed_at <= r.observed_at]).get(r.community)
+        if wanted is None or new <= 0 or old is not None and new >= old:
             continue
-        cleared = bool(st) and any(st[1] < d < r["record_date"] for d in ok_days.get(st[2], ()))
-        if not st or cleared or r["price"] != st[0]:
-            out.append((r["seq"], r["house_id"], r["record_date"], None if (not st or cleared) else st[0], r["price"]))
-        state[r["house_id"]] = (r["price"], r["record_date"], r["region"])
-    return sorted(out)
-
-
-def test_price_change_stream_matches_brute_force(spark, sf0001, split_input, tmp_path):
-    src, obs, mk = split_input
-    s = IngestStream(spark, ing.SALE, str(tmp_path / "out"))
-    s.run(src, src, str(tmp_path / "ckpt"), obs_glob="obs-*", markers_glob="mk-*", max_files_per_trigger=1)
-    valid, _ = ing.normalize_observations(spark.read.parquet(os.path.join(sf0001, "sale_observations.parquet")), ing.SALE)
-    ok = ing.ok_run_dates(ing.run_outcomes(spark.read.parquet(os.path.join(sf0001, "crawl_markers.parquet")), ing.SALE))
-    ok_days = {}
-    for r in ok.collect():
-        ok_days.setdefault(r["region"], set()).add(r["run_date"])
-    rows = [r.asDict() for r in valid.select("seq", "house_id", "record_date", "price", "region").collect()]
-    expected = _fold_reference(rows, ok_days)
-    got = sorted(tuple(r) for r in s.changes().select("seq", "house_id", "record_date", "old_price", "new_price").collect())
-    assert got == expected
+        let, layout, most = (str(wanted.get(c) or "") for c in ("rent_type", "layout", "max_price"))
+        if (not let or r.rent_type == let) and r.layout.startswith(layout) and (not most or new <= float(most)):
+            found.append((seq, house_id, r.community, r.observed_at, "new" if old is None else "cut", old, new))
+    return sorted(found)
+
+
+def test_alerts_equal_a_plain_scan(spark, sf0001, sf001, streamed):
+    stream, _, alerts = streamed
+    if stream.kind is ing.RENT:
+        assert sorted(map(tuple, alerts.collect())) == plain_alerts(spark, sf0001)
+        assert same(follow_alerts(stream), alerts)
+    else:
+        expected = plain_alerts(spark, sf001)
+        assert expected and sorted(map(tuple, sj.stream_watch_alerts(spark, sf001).collect())) == expected
+
+
+def test_late_edits_and_markers_correct_alerts(spark, tmp_path):
+    """Made-up arrivals: a marker and a deletion that come after the alert they withdraw."""
+    source = str(tmp_path / "in")
+
+    def put(name, piece, rows, columns):
+        schema = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", name).schema
+        table = spark.createDataFrame(rows, columns)
+        for field in schema.fields:
+            value = F.col(field.name) if field.name in table.columns else F.lit(None)
+            table = table.withColumn(field.name, value.cast(field.dataType))
+        os.makedirs(source, exist_ok=True)
+        pq.write_table(table.select(schema.names).toArrow(), os.path.join(source, f"{name}-{piece}.parquet"))
+
+    seen = "seq long, run_id string, observed_at string, record_date string, house_id string, title string, region string, community string, rent_price double"
+    rows = [(k, f"rent-2024030{d}", f"2024-03-0{d} 12:00:00", f"2024-03-0{d}", "h", "t", "r", "c", p) for k, (d, p) in enumerate([(1, 9.0), (3, 9.0), (5, 8.0)])]
+    edit = "change_id long, changed_at string, op string, community string"
+    marker = "run_id string, kind string, region string, ok boolean, emitted_at string"
+    put("rent_observations", 0, rows, seen)
+    put("watchlist_changes", 0, [(1, "2024-03-01 00:00:00", "add", "c")], edit)
+    put("crawl_markers", 0, [("rent-20240301", "rent", "r", True, "2024-03-01 20:00:00")], marker)
+    stream = CrawlStream(spark, ing.RENT, source, str(tmp_path / "out")).follow_houses()
+    found = [(r.seq, r.reason, r.old_rent) for r in follow_alerts(stream).orderBy("seq").collect()]
+    assert found == [(0, "new", None), (2, "cut", 9.0)]
+    put("crawl_markers", 1, [("rent-20240302", "rent", "r", True, "2024-03-06 20:00:00")], marker)
+    put("watchlist_changes", 1, [(2, "2024-03-05 11:00:00", "delete", "c")], edit)
+    found = [(r.seq, r.reason, r.old_rent) for r in follow_alerts(stream).orderBy("seq").collect()]
+    assert found == [(0, "new", None), (1, "new", None)]
+
+
+def test_newest_watchlist_versions_are_the_watchlist(spark, sf001):
+    edits = read_table(spark, sf001, "watchlist_changes")
+    newest = fd.watchlist_versions(edits).where("valid_until IS NULL").selectExpr("community", "is_active", "to_json(filter_criteria) AS criteria")
+    assert same(newest, fd.merge_watchlist(edits).selectExpr("community", "is_active", "to_json(filter_criteria) AS criteria"))
