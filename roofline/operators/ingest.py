@@ -11,8 +11,8 @@ Scale notes
   so replayed copies collapse before the shuffle.
 * Crawl outcomes reduce to one row per region holding its clean crawl days, built
   from the markers alone; Spark broadcasts it while it is small.
-* Snapshot medians are exact without holding a group's rows in memory: values are
-  first counted per (group, value), then walked in order with running sums.
+* Snapshot medians are exact without sorting a group: counts over value ranges show
+  where the middle is, and only the values there are put in order.
 """
 
 from __future__ import annotations
@@ -221,32 +221,37 @@ def history(sights: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
 def exact_median(rows: DataFrame, keys: list[str], value: str, out: str, *more: Column) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
-    ``more`` are further aggregates of the same pass, over the distinct values; ``_c``
-    says how often each occurs.
+    ``more`` are further aggregates over the group's distinct values; ``_c`` says how
+    often each occurs.
 
-    Values are first counted per (group, value) with a map-side combine, so a group
-    is held as its distinct values only and the ordered walk can spill; no group is
-    ever collected whole into memory.
+    No task sorts a group. Its distinct values are counted, the counts are summed over
+    narrow ranges (one percent of the value), and running sums over the ranges show which
+    one or two hold the middle. Only the values in those are then put in order.
     """
     counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    walked = counts.withColumns(
-        {"_cum": F.sum("_c").over(ordered), "_n": F.sum("_c").over(whole)}
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    first = F.col("_cum") - F.col("_c")
-    return walked.groupBy(*keys).agg(
-        (
-            (
-                F.min(F.when((first < lo) & (F.col("_cum") >= lo), F.col(value)))
-                + F.min(F.when((first < hi) & (F.col("_cum") >= hi), F.col(value)))
-            )
-            / 2
-        ).alias(out),
-        *more,
-    )
+    counts = counts.withColumn("_range", F.floor(100 * F.signum(value) * F.log1p(F.abs(value))))
+    walked = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
+    ranges = ranges.withColumns({"_upto": F.sum("_in").over(walked), "_n": F.sum("_in").over(Window.partitionBy(*keys))})
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    before = F.col("_upto") - F.col("_in")
+    middle = ranges.where((before < high) & (F.col("_upto") >= low)).select(*keys, "_range", before.alias("_before"), "_n")
+    near = same_keys(counts, middle, [*keys, "_range"])
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    near = near.withColumn("_upto", upto)
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("_upto") >= place, F.col(value)))
+
+    found = near.groupBy(*keys).agg(((at(low) + at(high)) / 2).alias(out))
+    return same_keys(counts.groupBy(*keys).agg(*more), found, keys) if more else found
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, where NULL equals NULL as it does in a grouping."""
+    named = right.select(*[F.col(k).alias(f"_{k}_") for k in keys], *[c for c in right.columns if c not in keys])
+    equal = [F.col(k).eqNullSafe(F.col(f"_{k}_")) for k in keys]
+    return left.join(named, equal).drop(*[f"_{k}_" for k in keys])
 
 
 def sale_snapshots(valid: DataFrame, dedup: bool = False) -> DataFrame:

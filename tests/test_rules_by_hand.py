@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import os
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from roofline.functions.columns import whole_json
 from roofline.operators import analyst as an
 from roofline.operators import finder as fd
 from roofline.operators import market as mk
+from roofline.operators.ingest import exact_median
 from roofline.plans import reports as rp
 from roofline.plans.page_jobs import manifest
 from roofline.sources.tables import table_path
@@ -78,9 +81,10 @@ def test_found_rental_without_estate_id_stays_listed(spark):
 
 def test_only_whole_json_counts(spark):
     texts = ['{"a":1}', '{"a":1} trailing', "1, 2", "", None, " [1] ", '"x"', "oops", "null"]
+    texts += ['{"a":1}] oops', '{"a":1}} oops', '1, "b": 2', "[1]]", '{"a":[1]}\n']
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
     found = {r.k for r in rows.where(whole_json(F.col("t")).isNotNull()).collect()}
-    assert found == {0, 5, 6, 8}
+    assert found == {0, 5, 6, 8, 13}
 
 
 def test_update_block_after_a_blank_line(spark):
@@ -116,3 +120,12 @@ def test_report_set_survives_a_missing_table(spark, sf0001, tmp_path):
         os.symlink(table_path(sf0001, name), table_path(str(tmp_path), name))
     status = rp.run_report_set(spark, str(tmp_path), ("new_listings", "latest_rent_snapshot"))
     assert {r.query_name: r.status for r in status.collect()} == {"new_listings": "ok", "latest_rent_snapshot": "error"}
+
+
+def test_medians_of_any_group(spark):
+    pick = random.Random(3)
+    groups = {None: [5.0], "even": [1.0, 2.0], "same": [7.0] * 50, "negative": [-3.0, 0.0, -1.0, 1e9], "far apart": [0.01] * 5 + [1e6] * 5}
+    groups |= {f"g{k}": [round(pick.lognormvariate(8, 1), 1) for _ in range(pick.randrange(1, 400))] for k in range(30)}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    found = exact_median(rows, ["g"], "v", "median", F.sum("_c").alias("n")).collect()
+    assert {r.g: (r.median, r.n) for r in found} == {g: (statistics.median(v), len(v)) for g, v in groups.items()}
