@@ -30,7 +30,7 @@ S = T.StringType()
 CARD_FIELDS = (
     "house_id", "title", "info_text", "circle_text", "position_text", "community",
     "community_href", "update_text", "year_text", "price_text", "unit_text", "jia_text",
-    "strong_text",
+    "strong_text", "after_circle_mark",
 )
 CARD_TYPE = T.StructType(
     [T.StructField("card_idx", T.IntegerType())] + [T.StructField(f, S) for f in CARD_FIELDS]
@@ -91,7 +91,7 @@ def _card(li: Node, idx: int, kind: str) -> dict | None:
     jia = lx.find("div", "jia")
     if info is None or jia is None:
         return None
-    circle = position = community = href = None
+    circle = position = community = href = after = None
     i02 = lx.find("i", "i_02")
     pos_p = i02.find_parent("p") if i02 is not None else None
     if pos_p is not None:
@@ -101,6 +101,7 @@ def _card(li: Node, idx: int, kind: str) -> dict | None:
             community, href = a.text(), a.attrs.get("href", "")
         sibs = i02.parent.children
         bare = []
+        after = "something" if i02 is not sibs[-1] else None
         for c in sibs[sibs.index(i02) + 1:]:
             if isinstance(c, Node):
                 if c.tag == "a":
@@ -129,6 +130,7 @@ def _card(li: Node, idx: int, kind: str) -> dict | None:
         "unit_text": ps[1].text() if len(ps) >= 2 else None,
         "jia_text": jia.text(),
         "strong_text": strong.text() if strong is not None else None,
+        "after_circle_mark": after,
     }
 
 
@@ -278,9 +280,9 @@ def listing_attributes(cards: DataFrame) -> DataFrame:
         F.coalesce(_last_of(classed, "floor"), F.lit("未知")).alias("floor_info"),
         F.coalesce(_last_of(classed, "decoration"), F.lit("未知")).alias("decoration"),
         F.when((F.col("kind") == "sale") & (year != ""), year.cast("int")).alias("build_year"),
-        F.when(circle != "", circle)
-        .when(F.coalesce(pos_head, F.lit("")) != "", pos_head)
-        .otherwise(F.lit("未知"))
+        F.when(F.col("after_circle_mark").isNull(), F.lit("未知"))
+        .when(circle != "", circle)
+        .otherwise(F.coalesce(pos_head, F.lit("")))
         .alias("biz_circle"),
         F.when(
             F.regexp_extract(F.coalesce("community_href", F.lit("")), r"/xiaoqu/(\d+)\.html", 1) != "",
@@ -336,7 +338,6 @@ def _rent_fields(attrs: DataFrame) -> DataFrame:
     rent = (
         F.when(F.col("strong_text").isNotNull() & strong_ok, _digits(strong).cast("double"))
         .when(per_month != "", per_month.cast("double"))
-        .otherwise(F.lit(0.0))
     )
     after = F.regexp_extract(F.coalesce("jia_text", F.lit("")), r"出租方式[：:]\s*(.+)", 1)
     rtype = F.when(after.contains("合"), F.lit(SHARED_LET)).otherwise(F.lit(ing.WHOLE_FLAT))
@@ -356,12 +357,12 @@ def rent_listings(attrs: DataFrame) -> DataFrame:
 def community_listings(attrs: DataFrame, pages: DataFrame, max_pages: int = 5) -> DataFrame:
     """Rentals on each estate's own pages: first copy of each id, stopping at a page adding none.
 
-    Rent rules apply except that a rent of 0 is kept and the neighbourhood is unknown.
+    Rent rules apply except that a written rent of 0 is kept and the neighbourhood is unknown.
     Only pages 1 to ``max_pages`` are read; the first page (cards or not) that adds no
     new id ends the scan of that estate.
     """
     rows = _rent_fields(attrs.where(F.col("kind") == "community")).where(
-        (F.col("area") > 0) & F.col("page_num").between(1, max_pages)
+        (F.col("area") > 0) & F.col("rent_price").isNotNull() & F.col("page_num").between(1, max_pages)
     )
     key = ["page_community_id", "house_id"]
     first = (

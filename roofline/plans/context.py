@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from roofline.operators import ingest as ing
@@ -25,7 +24,6 @@ class Housing:
         self.spark = spark
         self.base_dir = base_dir
         self.tables = Tables(spark, base_dir)
-        self._persisted: list[DataFrame] = []
 
     # ---- sales -------------------------------------------------------------
     @cached_property
@@ -62,7 +60,7 @@ class Housing:
 
     @cached_property
     def sale_snapshots(self) -> DataFrame:
-        return ing.sale_snapshots(self.sale_valid)
+        return materialize(ing.sale_snapshots(self.sale_valid), "sale_snapshots")
 
     @cached_property
     def sale_changes(self) -> DataFrame:
@@ -104,7 +102,7 @@ class Housing:
 
     @cached_property
     def rent_snapshots(self) -> DataFrame:
-        return ing.rent_snapshots(self.rent_valid)
+        return materialize(ing.rent_snapshots(self.rent_valid), "rent_snapshots")
 
     @property
     def rent_as_of(self) -> Column:
@@ -119,18 +117,3 @@ class Housing:
     @cached_property
     def price_panel(self) -> DataFrame:
         return mk.asof_price_panel(self.sale_history, self.sale_listings)
-
-    def persist(self, *names: str) -> "Housing":
-        """Materialise the named shared tables (default: listings, history, snapshots)."""
-        for name in names or (
-            "sale_listings", "sale_history", "sale_snapshots", "rent_listings", "rent_snapshots"
-        ):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            self.__dict__[name] = df
-            self._persisted.append(df)
-        return self
-
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()

@@ -8,18 +8,26 @@ stored data is deterministic and repeatable.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roofline.functions.shipping import ship_by_value
+from roofline.operators import estate_scan as es
 from roofline.operators import finder as fd
+from roofline.operators import flags as fl
 from roofline.operators import scoring as sc
+from roofline.operators.market import latest
+from roofline.operators.merge import upsert_history
 from roofline.plans.finder_jobs import Finder
-from roofline.session import checkpoint_dir, materialize
+from roofline.session import materialize
 
 ship_by_value(__name__)
 
+# Columns that bulk updates may change.
+FLAGS = ("status", "last_seen_date", "detail_scraped", "detail_scraped_at", "downloaded", "local_path", "notified")
+
 
 def replay_stored_reply(request: dict, images: list) -> str:
     """A model that returns the stored reply joined to the request (for replays and tests)."""
@@ -102,62 +110,88 @@ def finder_no_scrape(spark: SparkSession, base_dir: str, model: sc.Model = repla
     return _store_and_alert(f, _score(f, houses, model), rescore=False, out_dir=out_dir)
 
 
-def upsert_scanned(rentals: DataFrame, scope: DataFrame, as_of: Column) -> DataFrame:
-    """Merge estate-scan rows into the rental table: new houses are added as active,
-    known ones take the scanned rent and attributes but keep a known neighbourhood."""
-    cols = rentals.columns
-    s = scope.select(
-        "house_id", "community_id", "region", "community", "layout", "area", "rent_price", "rent_type",
-        F.lit(True).alias("_scanned"),
-    )
-    j = rentals.alias("o").join(s.alias("n"), "house_id", "full_outer")
-    hit = F.col("n._scanned").isNotNull()
-
-    def pick(c: str) -> Column:
-        if c in ("community_id", "region", "community", "layout", "area", "rent_price", "rent_type"):
-            return F.when(hit, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-        if c == "status":
-            return F.when(hit, F.lit(1)).otherwise(F.col("o.status")).alias(c)
-        if c == "first_seen_date":
-            return F.coalesce(F.col("o.first_seen_date"), as_of).alias(c)
-        if c == "last_seen_date":
-            return F.when(hit, F.greatest(F.col("o.last_seen_date"), as_of)).otherwise(F.col("o.last_seen_date")).alias(c)
-        if c == "detail_scraped":
-            return F.coalesce(F.col("o.detail_scraped"), F.lit(False)).alias(c)
-        if c == "biz_circle":
-            return F.coalesce(F.col("o.biz_circle"), F.lit("未知")).alias(c)
-        if c == "title":
-            return F.coalesce(F.col("o.title"), F.lit("")).alias(c)
-        return F.col(f"o.{c}").alias(c)
-
-    return j.select(*[pick(c) for c in cols])
+def _scan(f: Finder, as_of: Column) -> tuple[DataFrame, DataFrame]:
+    """The rental table after the estates' scan, and the rent history rows that it adds."""
+    found = materialize(es.found_rentals(f.scope, f.found), "found_rentals")
+    missing = es.missing_rentals(f.rentals, f.found, f.watchlist, f.scores)
+    return materialize(es.apply_scan(f.rentals, found, missing, as_of), "scanned_rentals"), es.scan_history(f.rentals, found, as_of)
+
+
+def estate_scan_ingest(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """The stored rental table brought up to date from the watched estates' own pages.
+
+    With ``out_dir``, the table and the rent history with the scan's rows are stored there.
+    """
+    f = Finder(spark, base_dir)
+    day = F.lit(as_of).cast("date") if as_of else latest(f.tables.rent_observations)
+    rentals, added = _scan(f, day)
+    if out_dir is not None:
+        history = upsert_history(f.housing.rent_history, added.select(f.housing.rent_history.columns))
+        history.write.mode("overwrite").parquet(os.path.join(out_dir, "rent_history"))
+        rentals.write.mode("overwrite").parquet(os.path.join(out_dir, "rental_details"))
+    return rentals.drop("detail_scraped")
 
 
 def finder_full_scan(spark: SparkSession, base_dir: str, model: sc.Model = replay_stored_reply,
                      out_dir: str | None = None) -> DataFrame:
     """Scan watched estates, delist missing, upsert rentals, score what needs it, alert."""
     f = Finder(spark, base_dir)
-    scanned_ids = f.pages.pages.where(F.col("kind") == "community").select("community_id").distinct()
-    delist = fd.delist_watched(f.rentals, f.watchlist, f.scope, f.scores, scanned_ids)
-    rentals = sc.patch(f.rentals, delist.select("house_id", F.col("new_status").alias("status")), ["house_id"], ["status"])
-    # The updated rental table feeds several joins below: checkpoint it once into the
-    # shared checkpoint folder instead of re-deriving it in every branch of the plan.
-    checkpoint_dir(spark)
-    rentals = upsert_scanned(rentals, f.scope, f.as_of).checkpoint()
-    f.housing.__dict__["rent_listings"] = rentals
+    f.housing.__dict__["rent_listings"] = _scan(f, f.as_of)[0]
     houses = fd.needs_scoring(f.scope, f.scores).select("house_id")
     return _store_and_alert(f, _score(f, houses, model), rescore=False, out_dir=out_dir)
 
 
-def patch_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rental table after bulk flag updates: delisted watched houses get status 0 and
-    houses with a usable detail page are marked detail_scraped."""
-    f = Finder(spark, base_dir)
-    scanned_ids = f.pages.pages.where(F.col("kind") == "community").select("community_id").distinct()
-    delist = fd.delist_watched(f.rentals, f.watchlist, f.scope, f.scores, scanned_ids)
-    detailed = f.pages.details.select("house_id").distinct().withColumn("detail_scraped", F.lit(True))
-    out = sc.patch(f.rentals, delist.select("house_id", F.col("new_status").alias("status")), ["house_id"], ["status"])
-    return sc.patch(out, detailed, ["house_id"], ["detail_scraped"])
+def flagged_tables(f: Finder) -> dict[str, tuple[list[str], DataFrame, list[DataFrame]]]:
+    """For each table with flags its key, its rows, and the logs of flag changes.
+
+    * Rentals seen on the latest crawl day are active and last seen then; those missing from
+      their watched estate's pages are delisted; those with photo files have had their
+      detail page read when the last file was written.
+    * Photos with a file are downloaded, with its path.
+    * Today's scores that are sent as alerts are notified.
+    """
+    house = ["house_id"]
+    seen = f.housing.rent_valid.where(F.col("record_date") == f.as_of)
+    scanned = f.pages.pages.where(F.col("kind") == "community").select("community_id").distinct()
+    delisted = fd.delist_watched(f.rentals, f.watchlist, f.scope, f.scores, scanned)
+    files = f.tables.photo_files.select("path", "modification_time").withColumn("house_id", F.split("path", "/")[1])
+    read = files.groupBy("house_id").agg(F.max("modification_time").alias("at"))
+    sent = fd.pending_alerts(f.scores, f.rentals, f.as_of).where("send").withColumn("score_date", f.as_of)
+    end_of_day = F.date_add(f.as_of, 1)
+    # photos as the detail pages list them, before anything is known about their files
+    photos = f.manifest.withColumns({"local_path": F.lit(None).cast("string"), "downloaded": F.lit(False)})
+    rentals = f.rentals.withColumn("detail_scraped_at", F.lit(None).cast("timestamp_ntz"))
+    return {
+        "rentals": (house, rentals, [
+            fl.changes(seen, house, F.col("observed_at"), status=F.lit(1), last_seen_date=F.col("record_date")),
+            fl.changes(delisted, house, end_of_day, status=F.lit(0)),
+            fl.changes(read, house, F.col("at"), detail_scraped=F.lit(True), detail_scraped_at=F.col("at")),
+        ]),
+        "photos": (["path"], photos, [
+            fl.changes(files, ["path"], F.col("modification_time"), downloaded=F.lit(True), local_path=F.col("path")),
+        ]),
+        "scores": (["house_id", "score_date"], f.scores, [
+            fl.changes(sent, ["house_id", "score_date"], end_of_day, notified=F.lit(True)),
+        ]),
+    }
+
+
+def patch_flags(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all flag changes to rentals, photos and scores, and show the flags of each changed row.
+
+    Returns (target, row_key, flags). With ``out_dir``, the three tables are stored there.
+    """
+    shown = []
+    for name, (key, table, logs) in flagged_tables(Finder(spark, base_dir)).items():
+        rows = materialize(fl.patched(table, key, *logs), name)
+        if out_dir is not None:
+            rows.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        log = reduce(DataFrame.unionByName, logs)
+        flags = [c for c in FLAGS if c in rows.columns]
+        values = F.create_map(*[x for c in flags for x in (F.lit(c), F.col(c).cast("string"))])
+        changed = rows.join(log.select(key).distinct(), key, "left_semi")
+        shown.append(changed.select(F.lit(name).alias("target"), F.concat_ws(" ", *key).alias("row_key"), values.alias("flags")))
+    return reduce(DataFrame.unionByName, shown)
 
 
 def write_finder_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
