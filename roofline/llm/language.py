@@ -194,19 +194,22 @@ def halves(texts: list[str]) -> tuple[str, str]:
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 64, row_chars: int = 400) -> LanguageModel:
-    """A model from at most ``rows`` labelled rows per language, ``row_chars`` characters of each.
+    """A model from at most ``rows`` labelled rows per language, a stretch of ``row_chars`` characters of each.
 
     The rows are picked by a hash of their text, the same ones however the table is
-    partitioned. Half of each language's rows make the sample that texts are parsed with,
+    partitioned, and so is the place of the stretch in the whole text; runs of anything
+    but letters count as one character. Half of each language's rows make the sample that texts are parsed with,
     the other half tells how many phrases texts usually need. Rows without a letter or
     language are passed over; without any row the model knows no language.
     """
-    begun = F.left(F.col(text), F.lit(row_chars))
-    known = labelled.where(begun.rlike(r"\p{L}") & F.col(lang).isNotNull()).select(
+    known = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("pick")
     )
     chosen = known.groupBy("lang", F.pmod("pick", F.lit(rows)).alias("slot")).agg(F.min("pick").alias("pick"))
-    picked = known.join(F.broadcast(chosen), ["lang", "pick"]).select("lang", "slot", F.left("text", F.lit(row_chars)).alias("text"))
+    letters = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
+    picked = known.join(F.broadcast(chosen), ["lang", "pick"]).withColumn("text", letters)
+    start = F.pmod("pick", F.greatest(F.length("text") - row_chars + 1, F.lit(1))).cast("int") + 1
+    picked = picked.select("lang", "slot", F.substr("text", start, F.lit(row_chars)).alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sorted(picked.distinct().collect()):
         held = texts.setdefault(row.lang, [])
