@@ -125,34 +125,32 @@ class ToxicityModel(NamedTuple):
 
 
 def word_scores(
-    counts: dict[str, tuple[int, int]], lines: tuple[int, int], prior_weight: float = 30.0, least_ratio: float = 20.0, least_odds: float = 1.5
-) -> dict[str, float]:
-    """Log-odds of each feature from the number of clean and toxic lines that hold it.
-
-    The Dirichlet prior adds ``prior_weight`` lines on each side, with the feature as
-    frequent as overall. A feature is left out unless its log-likelihood ratio against
-    equal frequency reaches ``least_ratio`` and its log-odds ``least_odds``: toxic words
-    are rare among the clean, while small shifts follow topic and language.
+    counts: DataFrame, lines: tuple[int, int], prior_weight: float = 30.0, least_ratio: float = 20.0, least_odds: float = 1.5
+) -> DataFrame:
+    """(feature, odds): log-odds of each telling feature from the number of clean and toxic lines that hold it.
+
+    ``counts`` has (feature, clean, foul). The Dirichlet prior adds ``prior_weight`` lines on
+    each side, with the feature as frequent as overall. A feature is left out unless its
+    log-likelihood ratio against equal frequency reaches ``least_ratio`` and its log-odds
+    ``least_odds``: toxic words are rare among the clean, while small shifts follow topic
+    and language.
     """
-    found = {}
-    for feature, held in counts.items():
-        overall = sum(held) / max(sum(lines), 1)
-        ratio = 2 * sum(n * math.log(n / (overall * total)) for n, total in zip(held, lines, strict=True) if n)
-        clean, toxic = ((n + prior_weight * overall) / (total + prior_weight) for n, total in zip(held, lines, strict=True))
-        odds = math.log(toxic / clean)
-        if ratio >= least_ratio and abs(odds) >= least_odds:
-            found[feature] = odds
-    return found
-
-
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 5000, features_kept: int = 100_000, ordinary: float = -0.05) -> ToxicityModel:
+    overall = (F.col("clean") + F.col("foul")) / F.lit(max(sum(lines), 1))
+    sides = [(F.col(c), F.lit(float(total))) for c, total in zip(("clean", "foul"), lines, strict=True)]
+    ratio = sum((F.when(n > 0, 2 * n * F.log(n / (overall * total))).otherwise(0) for n, total in sides), F.lit(0.0))
+    clean, foul = ((n + prior_weight * overall) / (total + prior_weight) for n, total in sides)
+    scored = counts.withColumns({"ratio": ratio, "odds": F.log(foul / clean)})
+    return scored.where((F.col("ratio") >= least_ratio) & (F.abs("odds") >= least_odds)).select("feature", "odds")
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 5000, ordinary: float = -0.05) -> ToxicityModel:
     """A model from at most ``rows`` clean and ``rows`` toxic documents.
 
     ``labels`` has (doc_id, toxic); the rows are picked by a hash of their id. A line
-    that several of them share counts once, so copied texts carry no extra weight. The
-    ``features_kept`` most telling words and stems make the model; any other word scores
-    ``ordinary``, so that toxic words add up where they make a few in a hundred. Rows without a label
-    or text are passed over; with only one kind of label every text scores the same.
+    that several of them share counts once, so copied texts carry no extra weight. Every
+    word and stem that differs clearly between them makes the model; any other word scores
+    ``ordinary``, so that toxic words add up where they make a few in a hundred. Rows without
+    a label or text are passed over; with only one kind of label every text scores the same.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(rows))
@@ -177,10 +175,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 5000, features_kept: int
         "toxicity-words",
     )
     held = {r.toxic: r["count"] for r in lines.groupBy("toxic").count().collect()}
-    clean, foul = (F.col(c) / F.lit(max(held.get(k, 0), 1)) for k, c in enumerate(("clean", "foul")))
-    telling = table.orderBy(F.abs(clean - foul).desc(), "feature").limit(features_kept).collect()
-    scores = word_scores({r.feature: (r.clean, r.foul) for r in telling}, (held.get(0, 0), held.get(1, 0)))
-    model = ToxicityModel(scores, ordinary)
+    telling = word_scores(table, (held.get(0, 0), held.get(1, 0))).collect()
+    model = ToxicityModel({r.feature: r.odds for r in telling}, ordinary)
     n = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     prior = (n.get(1, 0) + 1) / (sum(n.values()) + 2)
     tops = sample.select("toxic", passages_of(F.col("text"), model).alias("found")).select("toxic", "found.*").collect()
