@@ -89,7 +89,8 @@ def estate_positions(listings: list[DataFrame], routes: DataFrame) -> DataFrame:
     place = ["region", "biz_circle", "community"]
     estates = reduce(DataFrame.unionByName, [x.select(place).distinct() for x in listings]).distinct()
     estates = estates.where(~F.col("community").isin("", "未知"))
-    newest = -F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    # a reply without a time counts as the oldest
+    newest = F.coalesce(-F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit(2**63 - 1))
     replies = (
         routes.where("ok AND kind = 'geocode'")
         .groupBy(F.col("request_key").alias("address"))

@@ -110,6 +110,11 @@ def sightings(valid: DataFrame) -> DataFrame:
     )
 
 
+def price_sightings(valid: DataFrame, kind: Kind) -> DataFrame:
+    """Sightings with only what the price history needs, so that little is shuffled."""
+    return sightings(valid.select("run_id", "house_id", "seq", "record_date", "region", *kind.history_cols))
+
+
 def run_outcomes(markers: DataFrame, kind: Kind) -> DataFrame:
     """Per (run, region): ``ok`` of the latest completion marker by ``emitted_at``."""
     return (
@@ -129,18 +134,21 @@ def ok_run_dates(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
+def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind, attributes: tuple[str, ...] = ()) -> DataFrame:
     """Current listing table: one row per house, attributes from its latest valid row.
 
+    ``attributes`` names those wanted, the region among them; by default all are given.
+
     ``status`` is 0 when a crawl of the listing's region finished cleanly on a day
     after the house was last seen, else 1. Only the latest such day per region
     matters, so that table has one row per district.
     """
+    attributes = attributes or kind.attr_cols
     extra = ["update_time"] if "update_time" in valid.columns else []
     latest = (
         valid.groupBy("house_id")
         .agg(
-            _latest(list(kind.attr_cols) + extra, ["record_date", "seq"]).alias("_a"),
+            _latest(list(attributes) + extra, ["record_date", "seq"]).alias("_a"),
             F.min("record_date").alias("first_seen_date"),
             F.max("record_date").alias("last_seen_date"),
         )
@@ -155,7 +163,7 @@ def listings(valid: DataFrame, ok_dates: DataFrame, kind: Kind) -> DataFrame:
         "status",
         F.when(F.col("_last_ok") > F.col("last_seen_date"), F.lit(0)).otherwise(F.lit(1)),
     )
-    cols = ["house_id", *kind.attr_cols, "first_seen_date", "last_seen_date"]
+    cols = ["house_id", *attributes, "first_seen_date", "last_seen_date"]
     if extra:
         cols.append("last_update_date")
     cols.append("status")

@@ -18,6 +18,9 @@ from roofline.operators import market as mk
 from roofline.session import materialize
 from roofline.sources.tables import Tables
 
+# What a market tier depends on.
+TIER_COLUMNS = ("region", "biz_circle", "community", "layout", "price", "unit_price", "build_year")
+
 
 class Housing:
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -56,7 +59,7 @@ class Housing:
 
     @cached_property
     def sale_history(self) -> DataFrame:
-        return materialize(ing.history(self.sale_sightings, self.sale_ok_dates, ing.SALE), "sale_history")
+        return materialize(ing.history(ing.price_sightings(self.sale_valid, ing.SALE), self.sale_ok_dates, ing.SALE), "sale_history")
 
     @cached_property
     def sale_snapshots(self) -> DataFrame:
@@ -64,7 +67,7 @@ class Housing:
 
     @cached_property
     def sale_changes(self) -> DataFrame:
-        return mk.price_changes(self.sale_history, self.sale_listings)
+        return mk.price_changes(self.sale_history, self.listed(ing.SALE, "region"))
 
     @property
     def sale_as_of(self) -> Column:
@@ -80,10 +83,6 @@ class Housing:
     def rent_valid(self) -> DataFrame:
         return self._rent_norm[0]
 
-    @cached_property
-    def rent_sightings(self) -> DataFrame:
-        return ing.sightings(self.rent_valid)
-
     @cached_property
     def rent_outcomes(self) -> DataFrame:
         return ing.run_outcomes(self.tables.crawl_markers, ing.RENT)
@@ -98,7 +97,7 @@ class Housing:
 
     @cached_property
     def rent_history(self) -> DataFrame:
-        return ing.history(self.rent_sightings, self.rent_ok_dates, ing.RENT)
+        return ing.history(ing.price_sightings(self.rent_valid, ing.RENT), self.rent_ok_dates, ing.RENT)
 
     @cached_property
     def rent_snapshots(self) -> DataFrame:
@@ -109,11 +108,25 @@ class Housing:
         """Default date for finder jobs: the latest crawl date among valid rent rows."""
         return mk.latest(self.rent_valid)
 
+    def listed(self, kind: ing.Kind, *attributes: str, reused: bool = False) -> DataFrame:
+        """The listing table with only some attributes, for a job that needs no more.
+
+        Taken from the whole table where that is stored already. ``reused`` stores the
+        narrow one, for a plan that reads it in several branches.
+        """
+        sale = kind is ing.SALE
+        whole = self.__dict__.get(f"{kind.name}_listings")
+        if whole is not None:
+            return whole.select("house_id", *attributes, "first_seen_date", "last_seen_date", "status")
+        valid, clean = (self.sale_valid, self.sale_ok_dates) if sale else (self.rent_valid, self.rent_ok_dates)
+        found = ing.listings(valid, clean, kind, attributes)
+        return materialize(found, f"{kind.name}_listed") if reused else found
+
     # ---- shared market inputs ----------------------------------------------
     @cached_property
     def tiers(self) -> DataFrame:
-        return mk.assign_tiers(self.sale_listings)
+        return mk.assign_tiers(self.listed(ing.SALE, *TIER_COLUMNS))
 
     @cached_property
     def price_panel(self) -> DataFrame:
-        return mk.asof_price_panel(self.sale_history, self.sale_listings)
+        return mk.asof_price_panel(self.sale_history, self.listed(ing.SALE, "region", "biz_circle"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from roofline.operators import ingest as ing
 from roofline.plans.context import Housing
+from roofline.schemas import RENT_OBSERVATIONS
 
 
 def normalize_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +70,10 @@ def capture_changes(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     """History rows emitted by the run on the report date, with baseline price and reason."""
     h = Housing(spark, base_dir)
     as_of_col = F.lit(as_of).cast("date") if as_of is not None else h.sale_as_of
-    rows = ing.sightings_with_previous(h.sale_sightings, h.sale_ok_dates, ing.SALE)
+    # only the houses seen that day, up to that day
+    seen = h.sale_valid.where(F.col("record_date") == as_of_col).select("house_id")
+    valid = h.sale_valid.where(F.col("record_date") <= as_of_col).join(seen, "house_id", "left_semi")
+    rows = ing.sightings_with_previous(ing.price_sightings(valid, ing.SALE), h.sale_ok_dates, ing.SALE)
     return rows.where((F.col("record_date") == as_of_col) & F.col("reason").isNotNull()).select(
         "house_id", "record_date", "price", "unit_price",
         F.when(F.col("reason") == "changed", F.col("prev_price")).alias("previous_price"),
@@ -80,25 +84,29 @@ def capture_changes(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
 def latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Baseline price per active sale listing."""
     h = Housing(spark, base_dir)
-    return ing.latest_prices(h.sale_listings, h.sale_history, ing.SALE)
+    listings = ing.listings(h.sale_valid, h.sale_ok_dates, ing.SALE, ("region", "price"))
+    history = ing.history(ing.price_sightings(h.sale_valid, ing.SALE), h.sale_ok_dates, ing.SALE)
+    return ing.latest_prices(listings, history, ing.SALE)
 
 
 def table_scan(
     spark: SparkSession, base_dir: str, region: str = "", status: int | None = None,
     house_id: str | None = None,
 ) -> DataFrame:
-    """Read the sale-listing table with optional district, status and id filters."""
-    df = Housing(spark, base_dir).sale_listings
+    """Read the sale-listing table with optional district, status and id filters.
+
+    A house is looked up among the observations, before anything is grouped; district and
+    status are known only for the finished row.
+    """
+    h = Housing(spark, base_dir)
+    rows = h.sale_valid if house_id is None else h.sale_valid.where(F.col("house_id") == house_id)
+    shown = ("title", "region", "biz_circle", "community", "layout", "area", "price", "unit_price")
+    df = ing.listings(rows, h.sale_ok_dates, ing.SALE, shown)
     if region:
         df = df.where(F.col("region") == region)
     if status is not None:
         df = df.where(F.col("status") == status)
-    if house_id is not None:
-        df = df.where(F.col("house_id") == house_id)
-    return df.select(
-        "house_id", "title", "region", "biz_circle", "community", "layout", "area", "price",
-        "unit_price", "first_seen_date", "last_seen_date", "status",
-    )
+    return df.select("house_id", *shown, "first_seen_date", "last_seen_date", "status")
 
 
 def approx_snapshot_median(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,33 +119,28 @@ def approx_active_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return ing.approx_active_listings(Housing(spark, base_dir).sale_valid)
 
 
-# Current rental-table columns that older stored tables may lack, with their defaults.
-RENTAL_ADDED_COLUMNS: tuple[tuple[str, T.DataType, object], ...] = (
-    ("detail_scraped", T.BooleanType(), False),
-    ("detail_scraped_at", T.TimestampNTZType(), None),
-)
+# The rental table's current columns; the last two came later, with these defaults.
+RENTAL_TABLE = T.StructType([
+    *[f for f in RENT_OBSERVATIONS.fields if f.name not in ("run_id", "seq", "observed_at", "record_date")],
+    T.StructField("first_seen_date", T.DateType()),
+    T.StructField("last_seen_date", T.DateType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("detail_scraped", T.BooleanType()),
+    T.StructField("detail_scraped_at", T.TimestampNTZType()),
+])
+RENTAL_DEFAULTS = {"detail_scraped": False}
 
 
-def conform(df: DataFrame, added: tuple[tuple[str, T.DataType, object], ...]) -> DataFrame:
-    """Bring a table stored under an older schema to the current one.
+def read_versions(
+    spark: SparkSession, folders: list[str], current: T.StructType = RENTAL_TABLE, defaults: dict[str, object] = RENTAL_DEFAULTS
+) -> DataFrame:
+    """A table whose folders were stored under different versions of its schema, as the current one.
 
-    Missing columns are added with their defaults; existing ones keep their values,
-    with NULLs in a defaulted column replaced by the default.
+    One scan reads all files by the current schema: a column that a file doesn't have is NULL
+    there, and one that is no longer used isn't read. NULLs take the column's default.
+    Filters still reach the files.
     """
-    out = df
-    for name, dtype, default in added:
-        value = F.lit(default).cast(dtype)
-        if name in out.columns:
-            out = out.withColumn(name, F.coalesce(F.col(name).cast(dtype), value))
-        else:
-            out = out.withColumn(name, value)
-    return out
-
-
-def schema_conform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rental table built from stored observations, conformed to the current schema."""
-    older = Housing(spark, base_dir).rent_listings.drop("detail_scraped")
-    return conform(older, RENTAL_ADDED_COLUMNS)
+    return spark.read.schema(current).parquet(*folders).fillna(defaults)
 
 
 def _write(df: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> str:

@@ -8,9 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from roofline.operators import ingest as ing
 from roofline.operators import market as mk
 from roofline.plans.context import Housing
 
+# What a rent per square metre depends on.
+LET = ("area", "rent_price", "rent_type")
+
 
 def latest_sale_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.latest_sale_snapshot(Housing(spark, base_dir).sale_snapshots)
@@ -48,7 +52,7 @@ def rental_wow(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def supply_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     h = Housing(spark, base_dir)
-    return mk.supply_demand(h.sale_snapshots, h.sale_listings)
+    return mk.supply_demand(h.sale_snapshots, h.listed(ing.SALE, "region", reused=True))
 
 
 def price_drops(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -75,19 +79,24 @@ def asof_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def biz_resilience(spark: SparkSession, base_dir: str) -> DataFrame:
     h = Housing(spark, base_dir)
-    return mk.biz_resilience(h.price_panel, h.rent_listings)
+    return mk.biz_resilience(h.price_panel, h.listed(ing.RENT, "region", "biz_circle", *LET))
+
+
+def yields(h: Housing, group: str) -> DataFrame:
+    columns = dict.fromkeys(["region", group])
+    return mk.rent_yield(h.listed(ing.SALE, *columns, "unit_price"), h.listed(ing.RENT, *columns, *LET), group)
 
 
 def rent_yield(spark: SparkSession, base_dir: str, group: str = "region") -> DataFrame:
     h = Housing(spark, base_dir)
-    return mk.rent_yield(h.sale_listings, h.rent_listings, group)
+    return yields(h, group)
 
 
 def community_yield(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-estate gross rental yield and price-to-rent ratio (estates with both sale and
     whole-flat rental listings), joining the two markets on the estate id."""
     h = Housing(spark, base_dir)
-    return mk.rent_yield(h.sale_listings, h.rent_listings, "community_id")
+    return yields(h, "community_id")
 
 
 def price_cut_streaks(spark: SparkSession, base_dir: str) -> DataFrame:

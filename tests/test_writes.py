@@ -88,3 +88,17 @@ def test_ranking_csv_round_trip(spark, sf001, tmp_path):
     assert back.columns == list(EXPORT_COLUMNS)
     typed = back.select(*[F.col(c).cast(t) for c, t in rows.dtypes])
     assert sorted(typed.collect()) == sorted(rows.collect())
+
+
+def test_files_of_three_schema_versions_are_read_together(spark, tmp_path):
+    # made-up rentals: the second and third version each added a column, and the first had one more
+    first = spark.createDataFrame([("a", 1, "x")], "house_id string, status int, dropped string")
+    second = spark.createDataFrame([("b", None, 0), ("c", True, 1)], "house_id string, detail_scraped boolean, status int")
+    third = second.where("house_id = 'c'").selectExpr("'d' AS house_id", "detail_scraped", "TIMESTAMP_NTZ'2024-01-02' AS detail_scraped_at", "status")
+    folders = [str(tmp_path / name) for name in "123"]
+    for table, folder in zip((first, second, third), folders, strict=True):
+        table.write.parquet(folder)
+    found = ingest_jobs.read_versions(spark, folders)
+    assert found.columns == ingest_jobs.RENTAL_TABLE.names
+    rows = {r.house_id: (r.status, r.detail_scraped, str(r.detail_scraped_at)) for r in found.collect()}
+    assert rows == {"a": (1, False, "None"), "b": (0, False, "None"), "c": (1, True, "None"), "d": (1, True, "2024-01-02 00:00:00")}
