@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roofline.llm.shards import against_shards, aligned, matrix, usable
+from roofline.session import materialize
 
 SHARD_ROWS = 16_384
 SAMPLE = 10_000  # anchors from which the cluster centres are learned
@@ -174,7 +175,7 @@ def hard_negatives(
     first = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)
     pairs = first.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
     found = against_shards(
-        held, asked.join(pairs, "anchor_id"), shards, order, best_negatives,
+        held, materialize(asked.join(pairs, "anchor_id"), "positives"), shards, order, best_negatives,
         "anchor_id long, positive_id long, positive_score double, negative_id long, negative_score double",
     )
     best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
