@@ -91,7 +91,8 @@ def ranked(pairs: DataFrame) -> DataFrame:
 def later_copies(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, start, stop): raw line numbers of every repeated run's later copies, by the text's key."""
     every = materialize(positions(docs, min_words, doc_id, text), "lines")
-    again = every.groupBy("rank").count().where("count > 1").select("rank")
+    # stored before it is joined: only then does Spark split a line that very many texts hold
+    again = materialize(every.groupBy("rank").count().where("count > 1").select("rank"), "repeated-lines")
     shared = materialize(every.join(again, "rank", "left_semi").dropDuplicates(["doc", "at"]), "shared-lines")
     stretches = shared.where("reach > 0").withColumn("reach", F.explode(F.sequence("reach", "most"))).drop("rank", "most")
     longest = shared.agg(F.max("most")).first()[0] or 0
@@ -115,7 +116,7 @@ def later_copies(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", t
     interval = ["length", "first", "second", "reach"]
     place = F.struct("doc_id", "doc", "at")
     earliest = runs.groupBy(interval).agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    copies = runs.join(earliest.drop("n"), interval).where(place != F.col("earliest"))
+    copies = runs.join(materialize(earliest.drop("n"), "first-runs"), interval).where(place != F.col("earliest"))
     last = every.select("doc", F.col("at").alias("end"), F.col("line").alias("stop")).dropDuplicates(["doc", "end"])
     ended = copies.withColumn("end", F.col("at") + F.col("reach") - 1).join(last, ["doc", "end"])
     return ended.select("doc", F.col("line").alias("start"), "stop")
