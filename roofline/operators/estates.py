@@ -196,3 +196,43 @@ def market_dashboard(sale_listing: DataFrame, sale_history: DataFrame, rent_list
         "listings", "avg_unit_price", "median_unit_price", "avg_rent_psm",
         (F.col("avg_rent_psm") * 12 / F.col("avg_unit_price") * 100).alias("rent_yield_pct"),
     )
+
+
+def same_home_index(listing: DataFrame, history: DataFrame, observed: DataFrame) -> DataFrame:
+    """Daily price index per district that compares each home only with itself.
+
+    From one crawl day to the next the index grows by the geometric mean of the price ratios
+    of the homes that were on the market with a price on both; ``homes`` is their number. It
+    starts at 100 on the district's first day and stays where no home can be compared.
+    ``observed`` are the rows whose ``record_date`` values are the crawl days.
+
+    A home's ratio differs from 1 only on days with a history row, and the homes on the
+    market follow from +1/−1 steps, so no home is spread over its days.
+    """
+    dates = observed.select("record_date").distinct()  # bounded by the calendar
+    following = dates.select("record_date", F.lead("record_date").over(Window.orderBy("record_date")).alias("next"))
+    by_house = Window.partitionBy("house_id").orderBy("record_date")
+    priced = history.where("price > 0").withColumn("before", F.lag("price").over(by_house))
+    homes = listing.select("house_id", "region", "status", "last_seen_date")
+    rows = priced.select("house_id", "record_date", F.log(F.col("price") / F.col("before")).alias("change")).join(homes, "house_id")
+    # from the day after a home's first price it can be compared, up to its last day on the market
+    nothing = F.lit(None).cast("date")
+    ends = F.array(F.struct(F.col("record_date").alias("day"), F.lit(1).alias("step")),
+                   F.struct(F.when(F.col("status") != 1, F.col("last_seen_date")).otherwise(nothing).alias("day"), F.lit(-1).alias("step")))
+    steps = (
+        rows.where("change IS NULL").select("region", F.explode(ends).alias("end")).groupBy("region", F.col("end.day").alias("record_date"))
+        .agg(F.sum("end.step").alias("step")).join(following, "record_date")
+        .select("region", F.col("next").alias("record_date"), "step", F.lit(0.0).alias("change"))
+    )
+    moves = rows.where("change IS NOT NULL").select("region", "record_date", F.lit(0).alias("step"), "change")
+    started = listing.groupBy("region").agg(F.min("first_seen_date").alias("start")).withColumn("days", _calendar(observed))
+    grid = started.select(
+        "region", F.explode(F.filter("days", lambda d: d >= F.col("start"))).alias("record_date"), F.lit(0).alias("step"), F.lit(0.0).alias("change")
+    )
+    daily = steps.unionByName(moves).unionByName(grid).where("record_date IS NOT NULL").groupBy("region", "record_date").agg(
+        F.sum("step").alias("step"), F.sum("change").alias("change")
+    )
+    so_far = Window.partitionBy("region").orderBy("record_date").rowsBetween(Window.unboundedPreceding, 0)
+    counted = daily.withColumn("homes", F.sum("step").over(so_far))
+    growth = F.when(F.col("homes") > 0, F.col("change") / F.col("homes")).otherwise(0.0)
+    return counted.select("region", "record_date", "homes", (100 * F.exp(F.sum(growth).over(so_far))).alias("price_index"))

@@ -26,6 +26,12 @@ def fair_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return es.fair_price(Housing(spark, base_dir).sale_listings)
 
 
+def same_home_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How asking prices move per district when only the same homes are compared."""
+    h = Housing(spark, base_dir)
+    return es.same_home_index(h.listed(ing.SALE, "region", reused=True), h.sale_history, h.sale_valid)
+
+
 def market_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily prices, rents and yields of every district, neighbourhood and estate."""
     h = Housing(spark, base_dir)

@@ -155,3 +155,32 @@ def test_changes_of_a_day(spark):
     after = listings(spark, [("gone", "1", 0, 1, 0), ("back", "1", 0, 2, 1), ("cut", "1", 0, 2, 1, 90.0), ("new", "1", 2, 2, 1)])
     got = daily.changes(before, after, daily.ing.RENT).collect()
     assert [tuple(r) for r in got] == [("rent", "东城区", 1, 1, 1, 1, 3)]
+
+
+def test_index_follows_the_same_homes(spark, sf0001):
+    h = Housing(spark, sf0001)
+    calendar = sorted(r[0] for r in h.sale_valid.select("record_date").distinct().collect())
+    prices = {}
+    for r in h.sale_history.orderBy("record_date").collect():
+        if r.price > 0:
+            prices.setdefault(r.house_id, []).append((r.record_date, r.price))
+    by_region = {}
+    for r in h.sale_listings.collect():
+        by_region.setdefault(r.region, []).append(r)
+
+    def price(house, day):
+        if house.first_seen_date <= day and (house.status == 1 or house.last_seen_date >= day):
+            return ([p for d, p in prices.get(house.house_id, []) if d <= day] or [None])[-1]
+
+    expected = {}
+    for region, houses in by_region.items():
+        index, before = 100.0, None
+        for now in [d for d in calendar if d >= min(r.first_seen_date for r in houses)]:
+            both = [(price(r, before), price(r, now)) for r in houses] if before else []
+            ratios = [b / a for a, b in both if a and b]
+            index *= statistics.geometric_mean(ratios) if ratios else 1
+            expected[region, now], before = (len(ratios), index), now
+    found = {(r.region, r.record_date): (r.homes, r.price_index) for r in estate_jobs.same_home_index(spark, sf0001).collect()}
+    assert found.keys() == expected.keys()
+    assert {k: n for k, (n, _) in found.items()} == {k: n for k, (n, _) in expected.items()}
+    assert all(found[k][1] == pytest.approx(i, rel=1e-9) for k, (_, i) in expected.items())
