@@ -35,18 +35,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "roofl
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    If the session names none, a local session gets a fresh temporary folder and a
-    cluster one in its warehouse, which executors share.
+    If the session names none, its context's folder is used; where that is missing too, a local
+    session gets a fresh temporary folder and a cluster one in its warehouse, which
+    executors share.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        if spark.sparkContext.master.startswith("local"):
-            path = tempfile.mkdtemp(prefix="roofline-ckpt-")
+    context = spark.sparkContext
+    if path := spark.conf.get("spark.checkpoint.dir", None):
+        context.setCheckpointDir(path)
+        return path
+    if not context.getCheckpointDir():
+        if context.master.startswith("local"):
+            own = tempfile.mkdtemp(prefix="roofline-ckpt-")
         else:
-            path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_checkpoints-{uuid.uuid4().hex}")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+            own = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_checkpoints-{uuid.uuid4().hex}")
+        context.setCheckpointDir(own)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
