@@ -3,6 +3,7 @@
 import json
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from roofline.plans import ingest_jobs as ij
 from roofline.plans import stream_jobs as sj
 from roofline.sources.tables import read_table
 from roofline.streaming.alerts import follow_alerts
-from roofline.streaming.ingest import CrawlStream
+from roofline.streaming.ingest import CrawlStream, follow_sightings
 
 PIECES = 3
 
@@ -101,6 +102,35 @@ def test_a_second_run_without_new_input_changes_nothing(spark, streamed):
     assert before == [sorted(map(str, t.collect())) for t in (again.listings(), again.snapshots(), again.changes())]
 
 
+def test_one_step_takes_many_houses_and_goes_on_from_its_state():
+    """Made-up sightings of 3,000 houses that share a state, the second half with a replayed row and one of an earlier day."""
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def rows(*sightings):
+        found = [(f"h{h}", seq * 3000 + h, day, "r", price) for h in range(3000) for seq, day, price in sightings]
+        return iter([pd.DataFrame(found, columns=["house_id", "seq", "day", "region", "rent_price"])])
+
+    state, step = State(), follow_sightings(("rent_price",))
+    shown = ["seq", "prev_day", "prev_price", "first_day", "moved", "latest"]
+
+    def of_house_7(tables):
+        found = pd.concat(tables)
+        assert found["house_id"].nunique() == 3000
+        found = found.loc[found["house_id"] == "h7", shown].astype(object)
+        return found.where(found.notna(), None).values.tolist()
+
+    first = of_house_7(step((0,), rows((1, 11, 5.0), (0, 10, 5.0), (2, 12, 6.0)), state))
+    assert first == [[7, None, None, 10, True, False], [6007, 11, 5.0, 10, True, True]]
+    assert list(step((0,), rows((2, 12, 6.0)), state)) == []
+    second = of_house_7(step((0,), rows((2, 12, 6.0), (3, 9, 1.0), (4, 13, 6.0), (5, 15, 6.0)), state))
+    assert second == [[15007, 13, 6.0, 9, True, True]]
+
+
 def plain_watchlist(edits):
     """Active entries and their criteria after applying edits in order."""
     entries = {}
