@@ -171,3 +171,13 @@ def test_community_scan_stops_at_page_adding_nothing(spark):
     p = ex.parsed_list_pages(pages)
     got = sorted(r.house_id for r in ex.community_listings(ex.listing_attributes(ex.listing_cards(p)), pages).collect())
     assert got == ["1", "2"]
+
+
+def test_a_large_batch_of_pages_is_parsed_in_small_ones(spark):
+    """A task holds the parse of few pages, however many come at once."""
+    html = page(SALE_CARD.format(id=5, info="2室1厅·80平米", price=300, unit=37500))
+    pages = pages_df(spark, [dict(page_id=k, html=html) for k in range(170)]).select(*ex.LIST_META, "html").toArrow()
+    parsed = list(ex._list_pages_udf(iter(pages.combine_chunks().to_batches())))
+    assert max(len(b) for b in parsed) <= ex.PAGES_AT_ONCE
+    assert [k for b in parsed for k in b["page_id"].to_pylist()] == list(range(170))
+    assert all(len(cards) == 1 for b in parsed for cards in b["cards"].to_pylist())

@@ -1,8 +1,8 @@
-"""Where intermediate tables go."""
+"""Where intermediate tables go, and settings that hold for one job."""
 
 from types import SimpleNamespace
 
-from roofline.session import checkpoint_dir
+from roofline.session import checkpoint_dir, small_batches
 
 
 class Context:
@@ -33,3 +33,11 @@ def test_one_folder_is_made_where_none_is_named():
     cluster = session(**{"spark.sql.warehouse.dir": "/warehouse"})
     cluster.sparkContext.master = "spark://host"
     assert checkpoint_dir(cluster).startswith("/warehouse/")
+
+
+def test_small_batches_end_with_the_job(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    with small_batches(spark, 20):
+        assert spark.conf.get(key) == "20"
+    assert spark.conf.get(key) == before
