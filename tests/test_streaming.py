@@ -88,6 +88,25 @@ def test_changes_equal_a_plain_scan(spark, sf0001, streamed):
     assert sorted(map(tuple, stream.changes().collect())) == sorted(plain_changes(spark, sf0001, stream.kind))
 
 
+def data_files(stream, name):
+    return [f for _, _, files in os.walk(stream.path(name)) for f in files if f.endswith(".parquet")]
+
+
+def test_houses_take_one_file_per_task_and_not_one_per_day(spark, streamed):
+    stream, _, _ = streamed
+    assert stream.read("houses").select("record_date").distinct().count() > PIECES
+    assert len(data_files(stream, "houses")) <= PIECES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_observations_are_checked_in_one_pass(spark, sf0001):
+    for kind in (ing.SALE, ing.RENT):
+        rows = read_table(spark, sf0001, f"{kind.name}_observations")
+        valid, invalid = ing.normalize_observations(rows, kind)
+        checked = ing.checked_observations(rows, kind)
+        assert same(checked, valid.withColumn("reason", F.lit(None).cast("string")).unionByName(invalid))
+        assert checked._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_only_ended_runs_are_settled(streamed):
     _, settled, _ = streamed
     for newest, statuses, snapshots in settled[:-1]:
