@@ -98,6 +98,13 @@ def test_houses_take_one_file_per_task_and_not_one_per_day(spark, streamed):
     assert len(data_files(stream, "houses")) <= PIECES * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_alerts_of_a_day_share_a_file(streamed):
+    stream, _, alerts = streamed
+    if alerts is not None:
+        days = stream.read("houses").where("moved").select("record_date").distinct().count()
+        assert len(data_files(stream, "alerts")) == days
+
+
 def test_observations_are_checked_in_one_pass(spark, sf0001):
     for kind in (ing.SALE, ing.RENT):
         rows = read_table(spark, sf0001, f"{kind.name}_observations")
