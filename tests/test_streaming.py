@@ -105,6 +105,13 @@ def test_alerts_of_a_day_share_a_file(streamed):
         assert len(data_files(stream, "alerts")) == days
 
 
+@pytest.mark.parametrize("kind", [ing.SALE], ids=["sale"])
+def test_price_changes_take_no_texts_through_the_state(spark, sf0001, tmp_path, kind):
+    stream = CrawlStream(spark, kind, sf0001, str(tmp_path), ()).follow_houses()
+    assert set(stream.read("houses").columns).isdisjoint({"title", "community", "layout", "observed_at"})
+    assert sorted(map(tuple, stream.changes().collect())) == sorted(plain_changes(spark, sf0001, kind))
+
+
 def test_observations_are_checked_in_one_pass(spark, sf0001):
     for kind in (ing.SALE, ing.RENT):
         rows = read_table(spark, sf0001, f"{kind.name}_observations")
