@@ -105,7 +105,7 @@ def test_alerts_of_a_day_share_a_file(streamed):
         assert len(data_files(stream, "alerts")) == days
 
 
-@pytest.mark.parametrize("kind", [ing.SALE], ids=["sale"])
+@pytest.mark.parametrize("kind", [ing.SALE, ing.RENT], ids=["sale", "rent"])
 def test_price_changes_take_no_texts_through_the_state(spark, sf0001, tmp_path, kind):
     stream = CrawlStream(spark, kind, sf0001, str(tmp_path), ()).follow_houses()
     assert set(stream.read("houses").columns).isdisjoint({"title", "community", "layout", "observed_at"})
